@@ -99,7 +99,13 @@ def county_narrative(counties: DataFrame, spec: TrendSpec = DEFAULT_SPEC, n: int
 
 def county_deep_dive(counties: DataFrame, spec: TrendSpec = DEFAULT_SPEC, k: int = 10) -> DataFrame:
     """Every state's deep dive: summary figures, narrative, extremes, shift
-    series, share comparison and the county table, as one section table."""
+    series, share comparison and the county table, as one section table.
+
+    The county rows are checkpointed once (they are read by every section).
+    """
+    from shiftlens.session import cut_lineage
+
+    counties = cut_lineage(counties)
     summary = R.county_summary(counties)
     narrative = county_narrative(counties, spec)
     parts = [
@@ -137,8 +143,10 @@ def state_overview(
     """The state overview for one selection (a state list wins over a
     region): headline figures, ranked table, shift and turnout series, share
     comparison with its no-change line, and the shift-on-turnout line."""
+    from shiftlens.session import cut_lineage
+
     label = "States" if states else (region or spec.all_states_label)
-    chosen = S.select_states(rows, region_groups, region, states, spec).withColumn("region", F.lit(label))
+    chosen = cut_lineage(S.select_states(rows, region_groups, region, states, spec).withColumn("region", F.lit(label)))
     spark = rows.sparkSession
     names = spark.range(1).select(F.lit(label).alias("region"))
     kp = M.kpis(chosen, names)
