@@ -428,3 +428,45 @@ def run_late_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_incremental_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.refresh_trends(spark, returns_path(data_dir), table_path(data_dir, "return_amendments"), SPEC)
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job reads the stored table's folder as a stream of arriving
+# files (only files named for that table), processes everything that has
+# arrived and returns the published result.  Progress lives in a folder
+# keyed by the inputs, so a rerun resumes instead of starting over.
+
+
+def run_stream_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftlens.session import job_dir
+    from shiftlens.streaming.trend_stream import stream_trends_to_end
+
+    folder = job_dir(spark, "state_trends_stream", returns_path(data_dir))
+    return stream_trends_to_end(spark, data_dir, folder, county=False, glob="county_returns*.parquet")
+
+
+def run_stream_county_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftlens.session import job_dir
+    from shiftlens.streaming.trend_stream import stream_trends_to_end
+
+    folder = job_dir(spark, "county_trends_stream", returns_path(data_dir))
+    return stream_trends_to_end(spark, data_dir, folder, county=True, glob="county_returns*.parquet")
+
+
+def run_stream_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftlens.session import job_dir
+    from shiftlens.streaming.file_stream import stream_return_files_to_end
+
+    folder = job_dir(spark, "return_files_stream", table_path(data_dir, "return_files"))
+    return stream_return_files_to_end(spark, data_dir, folder, glob="return_files*.parquet")
+
+
+def run_stream_amendment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftlens.session import job_dir
+    from shiftlens.streaming.amendment_stream import stream_amendments_to_end
+
+    amend = table_path(data_dir, "return_amendments")
+    folder = job_dir(spark, "amendment_upsert_stream", returns_path(data_dir), amend)
+    base = read_raw_returns(spark, returns_path(data_dir))
+    return stream_amendments_to_end(spark, base, data_dir, folder, glob="return_amendments*.parquet")

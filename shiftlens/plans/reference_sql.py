@@ -719,4 +719,7 @@ def all_queries() -> dict[str, str]:
         "amended_county_trends": AMENDED_COUNTY_TRENDS_SQL,
         "incremental_trend_refresh": INCREMENTAL_TREND_REFRESH_SQL,
         "late_amendments": LATE_AMENDMENTS_SQL,
+        "stream_state_trends": STATE_TRENDS_SQL,
+        "stream_county_trends": COUNTY_TRENDS_SQL,
+        "stream_amendment_upsert": APPLY_RETURN_AMENDMENTS_SQL,
     }
