@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.operators.common import join_null_safe
+from shiftlens.session import cut_lineage
 
 ROW_KEY = ["year", "state", "state_po", "county_name", "candidate", "party", "mode"]
 MERGED_COLUMNS = [
@@ -92,13 +93,14 @@ def late_amendments(amendments: DataFrame, lag: str = "1 day", blocks: int | Non
     before it, minus ``lag``.  The running maximum is computed in parallel: a
     range-partitioned sort splits the feed into ordered blocks, a small table
     of per-block maxima gives each block the maximum of all earlier blocks,
-    and a window inside each block finishes the job.
+    and a window inside each block finishes the job.  The blocks are
+    checkpointed once so that both sides see the same range bounds.
     """
     spark = amendments.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     feed = amendments.select("amendment_id", "amended_at", "received_at").dropDuplicates(["amendment_id"])
     order = [F.col("received_at").asc(), F.col("amendment_id").asc()]
-    ranged = feed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(feed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     block_max = ranged.groupBy("_pid").agg(F.max("amended_at").alias("_bmax"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     block_max = block_max.withColumn("_prior", F.max("_bmax").over(earlier)).select("_pid", "_prior")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.operators.reconcile import coverage, tag_pairs, vote_tallies
+from shiftlens.operators.reconcile import coverage
 from shiftlens.sources.tables import RAW_RETURN_COLUMNS
 from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
@@ -64,7 +64,9 @@ def ignored_breakdown_counties(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC
     TOTAL and per-mode row counts, the state's TOTAL presence per year, and
     the coverage flags.
     """
-    tagged = tag_pairs(vote_tallies(staged, spec.years, county=True, spec=spec), [spec.years])
+    from shiftlens.operators.trends import pair_tallies
+
+    tagged = pair_tallies(staged, spec, county=True)
     flagged = coverage(tagged).select("state")
     county = tagged.groupBy("year", "state", "county_name").agg(
         F.sum(F.when(F.col("is_total"), F.col("rows")).otherwise(0)).alias("_total_rows"),

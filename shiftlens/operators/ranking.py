@@ -12,7 +12,8 @@ Two strategies, chosen by what is asked:
   :func:`number_within_groups`: a range-partitioned sort spreads even the
   largest state over many tasks, a small table of per-block counts gives
   each block its offset, and a row's position is its block offset plus its
-  place inside the block.
+  place inside the block.  The sorted blocks are checkpointed once so that
+  the counts and the rows agree on the blocks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.operators.common import join_null_safe
+from shiftlens.session import cut_lineage
 
 
 def county_order(shift: str = "dem_shift") -> list[Column]:
@@ -52,7 +54,9 @@ def number_within_groups(
     spark = df.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    ranged = (
+    # Materialised once: the block counts and the rows must see the same
+    # range bounds and row ids, which two separate samplings would not give.
+    ranged = cut_lineage(
         df.repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_rid", F.monotonically_increasing_id())

@@ -28,6 +28,7 @@ from shiftlens.operators.reconcile import (
     vote_shares,
     vote_tallies,
 )
+from shiftlens.session import cut_lineage
 from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
 
@@ -70,10 +71,26 @@ def name_years(trends: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     return df
 
 
-def pair_tallies(staged: DataFrame, spec: TrendSpec, county: bool, pairs: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+def pair_tallies(
+    staged: DataFrame,
+    spec: TrendSpec,
+    county: bool,
+    pairs: Sequence[tuple[int, int]] | None = None,
+    materialize: bool = True,
+) -> DataFrame:
+    """Pair-tagged tallies of the years the pairs need.
+
+    The reconciliation reads the tallies in several branches that filter
+    them differently (TOTAL or per-mode rows, tracked or all parties).  Left
+    lazy, the optimizer would push each branch's filter through the
+    aggregation into its own scan of the fact table; materialising the
+    tallies (a reliable checkpoint, small next to the facts) keeps it to one
+    scan and one shuffle of the fact rows.
+    """
     pairs = list(pairs) if pairs is not None else [spec.years]
     years = sorted({y for p in pairs for y in p})
-    return tag_pairs(vote_tallies(staged, years, county=county, spec=spec), pairs)
+    tagged = tag_pairs(vote_tallies(staged, years, county=county, spec=spec), pairs)
+    return cut_lineage(tagged) if materialize else tagged
 
 
 # ---------------------------------------------------------------- published rules
@@ -117,10 +134,11 @@ def county_trends(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFram
 
 
 def trend_marts(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """County tallies once, and both marts from them.
+    """County tallies once (materialised), and both marts from them: the
+    state tallies are a roll-up of the county tallies, so the facts are
+    scanned and shuffled once for both marts.
 
-    Returns (county tallies, state trends, county trends); callers that
-    materialise the tallies (persist or checkpoint) scan the facts once.
+    Returns (county tallies, state trends, county trends).
     """
     tagged_county = pair_tallies(staged, spec, county=True)
     state = name_years(trends_from_tagged(state_tallies(tagged_county), False, spec), spec)

@@ -41,8 +41,14 @@ def trends_stream(
     tallies = vote_tallies(stage_returns(typed(rows, RETURN_COLUMNS)), spec.years, county=county, spec=spec)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        trends = name_years(trends_from_tagged(tag_pairs(batch, [spec.years]), county, spec), spec)
-        trends.write.mode("overwrite").parquet(out_dir)
+        # The reconciliation reads the tallies in several branches; keep the
+        # batch's tallies so the stateful aggregation runs once per batch.
+        batch.persist()
+        try:
+            trends = name_years(trends_from_tagged(tag_pairs(batch, [spec.years]), county, spec), spec)
+            trends.write.mode("overwrite").parquet(out_dir)
+        finally:
+            batch.unpersist()
 
     writer = (
         tallies.writeStream.outputMode("complete")
