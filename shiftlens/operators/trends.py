@@ -229,26 +229,39 @@ def flips(trends: DataFrame, county: bool, spec: TrendSpec = DEFAULT_SPEC) -> Da
     return df.where(F.col(f"leader_{a}") != F.col(f"leader_{b}"))
 
 
-def state_turnout_totals(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
-    """The yearly totals behind ``turnout_change`` for every state trend row."""
-    shares = vote_shares(reconcile(pair_tallies(staged, spec, county=False), county=False, spec=spec))
+def turnout_totals(staged: DataFrame, county: bool = False, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """The yearly totals behind the turnout change, per state (or county)
+    trend row: the largest denominator among that year's tracked-party
+    share rows of either branch."""
+    shares = vote_shares(reconcile(pair_tallies(staged, spec, county=county), county=county, spec=spec))
     lead_party = spec.parties[0][0]
     a, b = spec.from_year, spec.to_year
-    wide = shares.groupBy("state", "state_po").agg(
+    geo = geo_keys(county)
+    wide = shares.groupBy(*geo).agg(
         F.max(F.when((F.col("year") == a) & (F.col("party") == lead_party), F.col("vote_share_pct"))).alias("_lf"),
         F.max(F.when((F.col("year") == b) & (F.col("party") == lead_party), F.col("vote_share_pct"))).alias("_lt"),
         F.max(F.when(F.col("year") == a, F.col("total_votes"))).alias(f"total_{a}"),
         F.max(F.when(F.col("year") == b, F.col("total_votes"))).alias(f"total_{b}"),
     )
     return wide.where(F.col("_lf").isNotNull() & F.col("_lt").isNotNull()).select(
-        "state",
-        "state_po",
+        *geo,
         f"total_{a}",
         f"total_{b}",
         (F.col(f"total_{b}") - F.col(f"total_{a}")).alias("turnout_change"),
     )
 
 
+def state_turnout_totals(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """The yearly totals behind ``turnout_change`` for every state trend row."""
+    return turnout_totals(staged, county=False, spec=spec)
+
+
+def county_turnout_changes(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per county trend row, its largest reconciled total in each year and
+    the change between them, so turnout can be compared below state level."""
+    return turnout_totals(staged, county=True, spec=spec)
+
+
 def overlapping_share_states(state_shares: DataFrame) -> DataFrame:
     """(year, state, state_po, party) keys with both a reported and a derived
     share; the larger one is what the state trends keep."""

@@ -152,6 +152,22 @@ def run_state_turnout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.state_turnout_totals(staged(spark, data_dir), SPEC)
 
 
+def run_county_turnout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.county_turnout_changes(staged(spark, data_dir), SPEC)
+
+
+def run_region_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and consecutive election pair: states analysed, plain mean
+    Democratic shift and states with a gain, from the every-cycle trends."""
+    cycles = S.report_rows(T.all_cycle_state_trends(staged(spark, data_dir), SPEC), SPEC)
+    tagged = S.by_region(cycles, regions(spark, data_dir), SPEC)
+    return tagged.groupBy("region", "from_year", "to_year").agg(
+        F.count(F.lit(1)).alias("states_analyzed"),
+        F.avg("dem_shift").alias("avg_dem_shift"),
+        F.count_if(F.col("dem_shift") > 0).alias("states_gained"),
+    )
+
+
 def run_overlapping_share_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.overlapping_share_states(T.state_vote_shares(staged(spark, data_dir), SPEC))
 

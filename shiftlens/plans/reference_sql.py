@@ -254,6 +254,19 @@ STATE_TURNOUT_TOTALS_SQL = _with(STAGED, state_chain(*YEARS)) + """
 SELECT state, state_po, total_from AS total_2016, total_to AS total_2020, turnout_change FROM state_wide
 """
 
+COUNTY_TURNOUT_CHANGES_SQL = _with(STAGED, county_chain(*YEARS)) + """,
+cty AS (
+  SELECT state, state_po, county_name,
+    max(CASE WHEN year = 2016 AND party = 'DEMOCRAT' THEN vote_share_pct END) AS d16,
+    max(CASE WHEN year = 2020 AND party = 'DEMOCRAT' THEN vote_share_pct END) AS d20,
+    max(CASE WHEN year = 2016 THEN total_votes END) AS total_2016,
+    max(CASE WHEN year = 2020 THEN total_votes END) AS total_2020
+  FROM county_shares GROUP BY state, state_po, county_name
+)
+SELECT state, state_po, county_name, total_2016, total_2020, CAST(total_2020 - total_2016 AS BIGINT) AS turnout_change
+FROM cty WHERE d16 IS NOT NULL AND d20 IS NOT NULL
+"""
+
 OVERLAPPING_SHARE_STATES_SQL = _with(STAGED, state_chain(*YEARS)) + """
 SELECT r.year, r.state, r.state_po, r.party, r.vote_share_pct AS reported_share, d.vote_share_pct AS derived_share,
        greatest(r.vote_share_pct, d.vote_share_pct) AS kept_share
@@ -392,6 +405,18 @@ SELECT year, CAST(count(*) AS BIGINT) AS row_count FROM staged GROUP BY year
 
 # ---------------------------------------------------------------- state overview
 
+REGION_CYCLE_SUMMARY_SQL = _all_cycles(county=False).replace("WITH ", "WITH cyc AS (WITH ", 1) + f"""
+), creport AS (SELECT * FROM cyc WHERE {NOT_EXCLUDED}),
+csel AS (
+  SELECT 'All States' AS region, c.* FROM creport c
+  UNION ALL
+  SELECT g.region, c.* FROM creport c JOIN (SELECT DISTINCT region, state FROM region_groups) g ON c.state = g.state
+)
+SELECT region, from_year, to_year, CAST(count(*) AS BIGINT) AS states_analyzed, avg(dem_shift) AS avg_dem_shift,
+       CAST(count_if(dem_shift > 0) AS BIGINT) AS states_gained
+FROM csel GROUP BY region, from_year, to_year
+"""
+
 REGION_SELECTION_SQL = REGION_BASE + "SELECT * FROM sel"
 
 EXPLICIT_STATE_SELECTION_SQL = REGION_BASE + """
@@ -680,6 +705,8 @@ def all_queries() -> dict[str, str]:
         "build_trend_marts": BUILD_TREND_MARTS_SQL,
         "state_turnout_totals": STATE_TURNOUT_TOTALS_SQL,
         "overlapping_share_states": OVERLAPPING_SHARE_STATES_SQL,
+        "county_turnout_changes": COUNTY_TURNOUT_CHANGES_SQL,
+        "region_cycle_summary": REGION_CYCLE_SUMMARY_SQL,
         "state_rollup_differences": STATE_ROLLUP_DIFFERENCES_SQL,
         "prefer_total_trends": PREFER_TOTAL_TRENDS_SQL,
         "prefer_total_county_trends": PREFER_TOTAL_COUNTY_TRENDS_SQL,
