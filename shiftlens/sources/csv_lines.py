@@ -44,13 +44,18 @@ def strip_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw field texts of a CSV line, quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    """Raw field texts of a CSV line, quotes still on.
+
+    Lines without a double quote (nearly all) take a plain split at commas;
+    only quoted lines pay for the field pattern.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def field_value(raw: Column) -> Column:
     """Field text: quotes removed and unescaped; unquoted ``NA`` is NULL."""
-    quoted = raw.rlike(r'\A"(?s:.*)"\z') & (F.length(raw) >= 2)
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.regexp_replace(F.substring(raw, 2, F.greatest(F.length(raw) - 2, F.lit(0))), '""', '"')
     return F.when(quoted, inner).when(raw == F.lit("NA"), F.lit(None).cast("string")).otherwise(raw)
 
