@@ -144,7 +144,3 @@ def vote_shares(reconciled: DataFrame) -> DataFrame:
     return reconciled.where(F.col("total_votes") > 0).select(
         *cols, percent_share("votes", "total_votes").alias("vote_share_pct")
     )
-
-
-def drop_pair(df: DataFrame) -> DataFrame:
-    return df.drop(*PAIR)

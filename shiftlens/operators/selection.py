@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.operators.common import not_excluded
@@ -88,7 +88,6 @@ def ordered_states(rows: DataFrame) -> DataFrame:
     The distinct state list is bounded by the number of states, so one
     ordered window over it is cheap.
     """
-    from pyspark.sql import Window
-
     distinct = rows.select("state").distinct()
-    return distinct.select("state", F.row_number().over(Window.orderBy(F.col("state").asc_nulls_first())).alias("position").cast("bigint"))
+    position = F.row_number().over(Window.orderBy(F.col("state").asc_nulls_first())).cast("bigint")
+    return distinct.select("state", position.alias("position"))

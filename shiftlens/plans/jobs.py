@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.text import percent_text, thousands, title_case
@@ -21,8 +21,8 @@ from shiftlens.operators import selection as S
 from shiftlens.operators import summaries as M
 from shiftlens.operators import trends as T
 from shiftlens.operators.staging import stage_returns, validation_report
-from shiftlens.plans import marts
-from shiftlens.session import warehouse_dir
+from shiftlens.plans import marts, reports
+from shiftlens.session import job_dir, store_table, warehouse_dir
 from shiftlens.sources.csv_lines import parse_return_lines
 from shiftlens.sources.tables import (
     read_amendments,
@@ -33,6 +33,9 @@ from shiftlens.sources.tables import (
     table_path,
 )
 from shiftlens.spec import DEFAULT_SPEC
+from shiftlens.streaming.amendment_stream import stream_amendments_to_end
+from shiftlens.streaming.file_stream import stream_return_files_to_end
+from shiftlens.streaming.trend_stream import stream_trends_to_end
 
 SPEC = DEFAULT_SPEC
 
@@ -71,8 +74,6 @@ def region_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def run_stage_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged returns, stored as the ``staged_returns`` table."""
-    from shiftlens.session import store_table
-
     return store_table(staged(spark, data_dir), marts.STAGED_TABLE)
 
 
@@ -233,8 +234,6 @@ def run_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked state table with shares as percent text and turnout with
     thousands separators.  One ordered window over the state rows (bounded
     by the number of states)."""
-    from pyspark.sql import Window
-
     rows = state_report_rows(spark, data_dir)
     w = Window.orderBy(F.col("dem_shift").desc_nulls_last(), F.col("state").asc_nulls_last(), F.col("state_po").asc_nulls_last())
     return rows.select(
@@ -247,8 +246,6 @@ def run_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _region_series(rows: DataFrame, measure: str, nulls_last: bool) -> DataFrame:
-    from pyspark.sql import Window
-
     m = F.col(measure).asc_nulls_last() if nulls_last else F.col(measure).asc_nulls_first()
     w = Window.partitionBy("region").orderBy(m, F.col("state").asc_nulls_last(), F.col("state_po").asc_nulls_last())
     return rows.select("region", "state", "state_po", measure, F.row_number().over(w).cast("bigint").alias("position"))
@@ -342,9 +339,7 @@ def run_county_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_county_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shiftlens.plans.reports import county_narrative
-
-    return county_narrative(county_report_rows(spark, data_dir), SPEC)
+    return reports.county_narrative(county_report_rows(spark, data_dir), SPEC)
 
 
 def run_county_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,6 +376,18 @@ def run_approx_county_shift_quantiles(spark: SparkSession, data_dir: str) -> Dat
     return M.approx_shift_quantiles(county_report_rows(spark, data_dir))
 
 
+def run_county_deep_dive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's county deep dive as one section table."""
+    return reports.county_deep_dive(county_report_rows(spark, data_dir), SPEC)
+
+
+def run_state_overview_report(
+    spark: SparkSession, data_dir: str, region: str | None = "Swing States", states: Sequence[str] | None = None
+) -> DataFrame:
+    """The state overview for one region (or an explicit state list) as one section table."""
+    return reports.state_overview(state_report_rows(spark, data_dir), regions(spark, data_dir), region, states, SPEC)
+
+
 # ---------------------------------------------------------------- raw CSV files
 
 
@@ -391,8 +398,6 @@ def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def run_ingest_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows, stored as the ``ingested_returns`` table (and the
     malformed lines as ``quarantined_return_lines``)."""
-    from shiftlens.session import store_table
-
     parsed, bad = _parsed(spark, data_dir)
     store_table(bad, "quarantined_return_lines")
     return store_table(parsed, "ingested_returns")
@@ -420,8 +425,6 @@ def run_latest_return_amendments(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_apply_return_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged returns, stored as the ``current_returns`` table."""
-    from shiftlens.session import store_table
-
     return store_table(amended_returns(spark, data_dir), "current_returns")
 
 
@@ -455,33 +458,21 @@ def run_incremental_trend_refresh(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_stream_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shiftlens.session import job_dir
-    from shiftlens.streaming.trend_stream import stream_trends_to_end
-
     folder = job_dir(spark, "state_trends_stream", returns_path(data_dir))
     return stream_trends_to_end(spark, data_dir, folder, county=False, glob="county_returns*.parquet")
 
 
 def run_stream_county_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shiftlens.session import job_dir
-    from shiftlens.streaming.trend_stream import stream_trends_to_end
-
     folder = job_dir(spark, "county_trends_stream", returns_path(data_dir))
     return stream_trends_to_end(spark, data_dir, folder, county=True, glob="county_returns*.parquet")
 
 
 def run_stream_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shiftlens.session import job_dir
-    from shiftlens.streaming.file_stream import stream_return_files_to_end
-
     folder = job_dir(spark, "return_files_stream", table_path(data_dir, "return_files"))
     return stream_return_files_to_end(spark, data_dir, folder, glob="return_files*.parquet")
 
 
 def run_stream_amendment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shiftlens.session import job_dir
-    from shiftlens.streaming.amendment_stream import stream_amendments_to_end
-
     amend = table_path(data_dir, "return_amendments")
     folder = job_dir(spark, "amendment_upsert_stream", returns_path(data_dir), amend)
     base = read_raw_returns(spark, returns_path(data_dir))

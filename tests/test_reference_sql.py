@@ -5,14 +5,14 @@ import pytest
 
 from compare import diff, duck
 from conftest import data_root, sf
-from shiftlens.plans import jobs, reference_sql, reports
+from shiftlens.plans import jobs, reference_sql
 
 QUERIES = sorted(reference_sql.all_queries())
 STREAMS = {"stream_state_trends", "stream_county_trends", "stream_amendment_upsert"}
 
 
 def job(name):
-    return getattr(jobs, "run_" + name, None) or getattr(reports, "run_" + name)
+    return getattr(jobs, "run_" + name)
 
 
 @pytest.mark.parametrize("name", [q for q in QUERIES if q not in STREAMS])
