@@ -9,6 +9,8 @@ from shiftlens.sources.tables import (
     read_region_groups,
     read_return_lines,
     read_returns,
+    read_returns_csv,
+    read_returns_table,
     table_path,
 )
 
@@ -21,5 +23,7 @@ __all__ = [
     "read_region_groups",
     "read_return_lines",
     "read_returns",
+    "read_returns_csv",
+    "read_returns_table",
     "table_path",
 ]

@@ -98,5 +98,21 @@ def read_return_lines(spark: SparkSession, path: str) -> DataFrame:
     return typed(spark.read.parquet(path), RETURN_LINE_COLUMNS)
 
 
+def read_returns_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
+    """Raw returns from CSV files with a header, ``NA`` as NULL.
+
+    Every field is read as text and then selected and cast by header name, so
+    extra or reordered columns never shift values (a schema given to the CSV
+    reader binds by position), and no inference pass over the data is needed.
+    """
+    raw = spark.read.option("header", True).option("nullValue", null_value).option("inferSchema", False).csv(path)
+    return typed(raw, RETURN_COLUMNS)
+
+
+def read_returns_table(spark: SparkSession, name: str) -> DataFrame:
+    """The nine returns columns from a named catalog table."""
+    return typed(spark.table(name), RETURN_COLUMNS)
+
+
 def read_region_groups(spark: SparkSession, path: str) -> DataFrame:
     return typed(spark.read.parquet(path), [("region", "string"), ("state", "string")])
