@@ -8,7 +8,10 @@ count.  The tallies are the only step that touches the fact rows; it runs
 with map-side partial aggregation, so a state holding a large share of the
 rows costs one partial aggregate per task rather than a skewed shuffle.
 Every rule after it (coverage, reported and derived totals, shares) works on
-the tallies, whose size grows with the number of counties, not of rows.
+the tallies, which drop the candidate, mode and repeated rows: one row per
+county, year, party and kind (about a fifth of the rows of the test feed,
+and fewer columns).  The rules use aggregations and joins on fine-grained
+keys, never a window over a whole state, so the hot state stays spread out.
 
 Comparisons between years are tagged with a *pair* (``from_year``,
 ``to_year``).  The published trends use one pair (2016, 2020); the every-cycle

@@ -84,8 +84,8 @@ def pair_tallies(
     them differently (TOTAL or per-mode rows, tracked or all parties).  Left
     lazy, the optimizer would push each branch's filter through the
     aggregation into its own scan of the fact table; materialising the
-    tallies (a reliable checkpoint, small next to the facts) keeps it to one
-    scan and one shuffle of the fact rows.
+    tallies (a reliable checkpoint of a fraction of the fact data) keeps it
+    to one scan and one shuffle of the fact rows.
     """
     pairs = list(pairs) if pairs is not None else [spec.years]
     years = sorted({y for p in pairs for y in p})
