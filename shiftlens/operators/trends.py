@@ -89,8 +89,10 @@ def pair_tallies(
     """
     pairs = list(pairs) if pairs is not None else [spec.years]
     years = sorted({y for p in pairs for y in p})
-    tagged = tag_pairs(vote_tallies(staged, years, county=county, spec=spec), pairs)
-    return cut_lineage(tagged) if materialize else tagged
+    tallies = vote_tallies(staged, years, county=county, spec=spec)
+    # Materialise before tagging: tagging is a narrow explode, and a year in
+    # two pairs would otherwise be stored twice.
+    return tag_pairs(cut_lineage(tallies) if materialize else tallies, pairs)
 
 
 # ---------------------------------------------------------------- published rules

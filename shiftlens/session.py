@@ -18,13 +18,23 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, registered with the SparkContext."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder, registered with the SparkContext.
+
+    Sessions without a local SparkContext (a remote client) rely on the
+    server's own checkpoint setting.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = None
+    if sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir")
+    root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = warehouse_dir(spark) + "/_checkpoints"
     root = root.rstrip("/")
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root + "/rdd")
     return root
 
