@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shiftlens.functions.numeric import truncate_to_int
 from shiftlens.functions.text import signed_percent_label
 from shiftlens.operators.common import join_null_safe
-from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
 
 def _fill_counts(df: DataFrame, cols: list[str]) -> DataFrame:

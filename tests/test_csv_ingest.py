@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from conftest import sf
 from shiftlens.sources.csv_lines import parse_return_lines
 from shiftlens.sources.tables import read_return_lines

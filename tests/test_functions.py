@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from shiftlens.functions import percent_share, percent_text, signed_percent_label, thousands, title_case
 

@@ -1,6 +1,5 @@
 """Invariants of the trend rules on small generated return tables."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -3,10 +3,14 @@
 import random
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
-
-from shiftlens.operators.ranking import county_bottom_k, county_extremes, county_positions, county_summary, county_top_k
+from shiftlens.operators.ranking import (
+    county_bottom_k,
+    county_extremes,
+    county_order,
+    county_summary,
+    county_top_k,
+    number_within_groups,
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +39,6 @@ def python_order(rows):
 def test_positions_match_plain_sort(spark, counties):
     want = python_order(counties.collect())
     for blocks in (1, 3, 16):
-        from shiftlens.operators.ranking import county_order, number_within_groups
-
         got = number_within_groups(counties, ["state"], county_order(), "position", "m", blocks=blocks).collect()
         for r in got:
             ordered = want[r.state]
