@@ -39,11 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Bumped whenever stored progress or stored marts change meaning (a new
+# aggregation state, new rules), so old progress is never resumed by new code.
+STORAGE_FORMAT = "1"
+
+
 def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs (same inputs, same folder),
-    so a restarted job finds its saved progress and a job over other inputs
-    never mixes with it."""
-    digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
+    so a restarted job finds its saved progress and a job over other inputs,
+    or an older storage format, never mixes with it."""
+    key = "\x00".join((STORAGE_FORMAT,) + inputs)
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{name}-{digest}"
 
 
