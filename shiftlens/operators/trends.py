@@ -264,6 +264,36 @@ def county_turnout_changes(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) ->
     return turnout_totals(staged, county=True, spec=spec)
 
 
+def margin_changes(trends: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Lead party's share minus the second party's, per year, and the change
+    in that margin; the measure behind a flip.  NULL where a share is missing."""
+    (_, d), (_, r) = spec.parties[0], spec.parties[1]
+    a, b = spec.from_year, spec.to_year
+    ma = round2(F.col(f"{d}_{a}") - F.col(f"{r}_{a}"))
+    mb = round2(F.col(f"{d}_{b}") - F.col(f"{r}_{b}"))
+    return trends.where(not_excluded(spec)).select(
+        "state", "state_po", ma.alias(f"margin_{a}"), mb.alias(f"margin_{b}"), round2(mb - ma).alias("margin_change")
+    )
+
+
+def trend_differences(original: DataFrame, amended: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """How far a change of inputs moved each state's lead-party shares and
+    shift: amended minus original, per (state, state_po) present in either."""
+    lead = spec.lead_prefix
+    a, b = spec.from_year, spec.to_year
+    cols = [f"{lead}_{a}", f"{lead}_{b}", f"{lead}_shift"]
+    o = original.select("state", "state_po", *[F.col(c).alias(f"o_{c}") for c in cols])
+    n = amended.select("state", "state_po", *[F.col(c).alias(f"n_{c}") for c in cols])
+    joined = join_null_safe(o, n, ["state", "state_po"], "full")
+    return joined.select(
+        "state",
+        "state_po",
+        *[F.col(f"o_{c}").alias(f"original_{c}") for c in cols],
+        *[F.col(f"n_{c}").alias(f"amended_{c}") for c in cols],
+        round2(F.col(f"n_{lead}_shift") - F.col(f"o_{lead}_shift")).alias(f"{lead}_shift_change"),
+    )
+
+
 def overlapping_share_states(state_shares: DataFrame) -> DataFrame:
     """(year, state, state_po, party) keys with both a reported and a derived
     share; the larger one is what the state trends keep."""

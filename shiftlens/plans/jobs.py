@@ -3,7 +3,9 @@
 ``data_dir`` is the folder that holds the stored tables (``county_returns``,
 ``return_amendments``, ``return_files``, ``region_groups``), one Parquet
 dataset each.  Every job reads what it needs by column name and returns a
-lazy DataFrame; jobs that store results say so.
+DataFrame.  Jobs built on the trend rules first materialise their tallies
+(one job over the fact rows); the rest of their plan stays lazy.  Jobs that
+store results say so.
 """
 
 from __future__ import annotations
@@ -169,6 +171,18 @@ def run_region_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_state_margin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.margin_changes(T.state_trends(staged(spark, data_dir), SPEC), SPEC)
+
+
+def run_amendment_trend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, original and amended Democratic shares and shift, and how
+    far the amendment feed moved the shift."""
+    original = T.state_trends(staged(spark, data_dir), SPEC)
+    amended = T.state_trends(stage_returns(amended_returns(spark, data_dir)), SPEC)
+    return T.trend_differences(original, amended, SPEC)
+
+
 def run_overlapping_share_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.overlapping_share_states(T.state_vote_shares(staged(spark, data_dir), SPEC))
 

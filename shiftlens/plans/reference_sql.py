@@ -403,6 +403,12 @@ STORE_RETURNS_BY_YEAR_SQL = _with(STAGED) + """
 SELECT year, CAST(count(*) AS BIGINT) AS row_count FROM staged GROUP BY year
 """
 
+STATE_MARGIN_CHANGES_SQL = STATE_BASE + f"""
+SELECT state, state_po, round(dem_2016 - rep_2016, 2) + 0.0 AS margin_2016, round(dem_2020 - rep_2020, 2) + 0.0 AS margin_2020,
+       round(round(dem_2020 - rep_2020, 2) - round(dem_2016 - rep_2016, 2), 2) + 0.0 AS margin_change
+FROM state_trends WHERE {NOT_EXCLUDED}
+"""
+
 # ---------------------------------------------------------------- state overview
 
 REGION_CYCLE_SUMMARY_SQL = _all_cycles(county=False).replace("WITH ", "WITH cyc AS (WITH ", 1) + f"""
@@ -672,6 +678,19 @@ AMENDED_COUNTY_TRENDS_SQL = _with(WINNERS_CTE, MERGED_CTE, AMENDED_STAGED, count
 )
 INCREMENTAL_TREND_REFRESH_SQL = AMENDED_STATE_TRENDS_SQL
 
+AMENDMENT_TREND_IMPACT_SQL = _with(
+    STAGED, state_chain(*YEARS), STATE_TRENDS_CTE.replace("state_trends AS", "orig AS"),
+    WINNERS_CTE, MERGED_CTE,
+    AMENDED_STAGED.replace("staged AS", "astaged AS"),
+    state_chain(*YEARS, sfx="_a").replace("FROM staged", "FROM astaged"),
+) + """
+SELECT coalesce(o.state, n.state) AS state, coalesce(o.state_po, n.state_po) AS state_po,
+  o.dem_2016 AS original_dem_2016, o.dem_2020 AS original_dem_2020, o.dem_shift AS original_dem_shift,
+  n.dem_from AS amended_dem_2016, n.dem_to AS amended_dem_2020, n.dem_shift AS amended_dem_shift,
+  round(n.dem_shift - o.dem_shift, 2) + 0.0 AS dem_shift_change
+FROM orig o FULL OUTER JOIN state_wide_a n ON o.state IS NOT DISTINCT FROM n.state AND o.state_po IS NOT DISTINCT FROM n.state_po
+"""
+
 LATE_AMENDMENTS_SQL = """
 WITH feed AS (SELECT DISTINCT amendment_id, amended_at, received_at FROM return_amendments),
 marked AS (
@@ -706,6 +725,8 @@ def all_queries() -> dict[str, str]:
         "state_turnout_totals": STATE_TURNOUT_TOTALS_SQL,
         "overlapping_share_states": OVERLAPPING_SHARE_STATES_SQL,
         "county_turnout_changes": COUNTY_TURNOUT_CHANGES_SQL,
+        "state_margin_changes": STATE_MARGIN_CHANGES_SQL,
+        "amendment_trend_impact": AMENDMENT_TREND_IMPACT_SQL,
         "region_cycle_summary": REGION_CYCLE_SUMMARY_SQL,
         "state_rollup_differences": STATE_ROLLUP_DIFFERENCES_SQL,
         "prefer_total_trends": PREFER_TOTAL_TRENDS_SQL,
