@@ -15,6 +15,7 @@ def day(n):
 
 
 def base_rows(spark):
+    # Made-up returns and amendments for the test.
     rows = [
         (2020, "IOWA", "IA", "A", 1, "US PRESIDENT", "D1", "DEMOCRAT", 10, 100, "v1", "TOTAL"),
         (2020, "IOWA", "IA", "A", 1, "US PRESIDENT", "D1", "DEMOCRAT", 10, 100, "v1", "TOTAL"),  # repeated row
