@@ -60,7 +60,7 @@ def reporting_patterns(staged: DataFrame, keys: list[str], spec: TrendSpec = DEF
 
 def ignored_breakdown_counties(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """County-years with only per-mode rows in states that are not flagged
-    for summing, so the published rules drop them.
+    for summing, so the standard rules drop them.
 
     Built on the same tallies as the trends: per (year, state, county) the
     TOTAL and per-mode row counts, the state's TOTAL presence per year, and

@@ -14,7 +14,7 @@ and fewer columns).  The rules use aggregations and joins on fine-grained
 keys, never a window over a whole state, so the hot state stays spread out.
 
 Comparisons between years are tagged with a *pair* (``from_year``,
-``to_year``).  The published trends use one pair (2016, 2020); the every-cycle
+``to_year``).  The standard trends use one pair (2016, 2020); the every-cycle
 trends use all consecutive pairs in the same pass.
 """
 

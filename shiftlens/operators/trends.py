@@ -1,6 +1,6 @@
 """Trend marts: shares in two years per state or county, and their shifts.
 
-``state_trends`` and ``county_trends`` follow the published rules exactly,
+``state_trends`` and ``county_trends`` follow the standard rules exactly,
 including their known oddities: coverage is judged per state, a flagged
 state that has both kinds of row in one year gets two shares and the larger
 wins, state denominators sum county totals while county ones take the
@@ -95,7 +95,7 @@ def pair_tallies(
     return tag_pairs(cut_lineage(tallies) if materialize else tallies, pairs)
 
 
-# ---------------------------------------------------------------- published rules
+# ---------------------------------------------------------------- standard rules
 
 
 def reporting_coverage(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the trend rules hard-code, gathered in one frozen value.
 
-The defaults reproduce the published state and county trend reports: 2016
+The defaults give the standard state and county trend reports: 2016
 against 2020, Democratic and Republican shares, the Democratic share as the
 required one, ``TOTAL`` as the marker of an all-mode row, and the District of
 Columbia left out of the reports (but kept in the marts).
