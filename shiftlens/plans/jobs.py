@@ -75,8 +75,8 @@ def region_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def run_stage_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged returns, stored as the ``staged_returns`` table."""
-    return store_table(staged(spark, data_dir), marts.STAGED_TABLE)
+    """Staged returns, stored as the ``staged_returns`` table (partitioned by year)."""
+    return marts.store_staged(staged(spark, data_dir))
 
 
 def run_quarantine_invalid_returns(spark: SparkSession, data_dir: str) -> DataFrame:
