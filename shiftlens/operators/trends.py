@@ -264,7 +264,7 @@ def county_turnout_changes(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) ->
     return turnout_totals(staged, county=True, spec=spec)
 
 
-def margin_changes(trends: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+def margin_changes(trends: DataFrame, county: bool = False, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """Lead party's share minus the second party's, per year, and the change
     in that margin; the measure behind a flip.  NULL where a share is missing."""
     (_, d), (_, r) = spec.parties[0], spec.parties[1]
@@ -272,10 +272,23 @@ def margin_changes(trends: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFra
     ma = round2(F.col(f"{d}_{a}") - F.col(f"{r}_{a}"))
     mb = round2(F.col(f"{d}_{b}") - F.col(f"{r}_{b}"))
     return trends.where(not_excluded(spec)).select(
-        "state", "state_po", ma.alias(f"margin_{a}"), mb.alias(f"margin_{b}"), round2(mb - ma).alias("margin_change")
+        *geo_keys(county), ma.alias(f"margin_{a}"), mb.alias(f"margin_{b}"), round2(mb - ma).alias("margin_change")
     )
 
 
+def cycle_flips(cycle_trends: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every-cycle trend rows whose leading party changed between the pair's
+    two elections (a tie or a missing share has no leader)."""
+    (_, d), (_, r) = spec.parties[0], spec.parties[1]
+    rows = cycle_trends.select(
+        *[c for c in cycle_trends.columns if c in ("region", "from_year", "to_year", "state", "state_po")],
+        _leader(F.col(f"{d}_from"), F.col(f"{r}_from"), spec).alias("leader_from"),
+        _leader(F.col(f"{d}_to"), F.col(f"{r}_to"), spec).alias("leader_to"),
+        F.col(f"{d}_shift"),
+    )
+    return rows.where(F.col("leader_from") != F.col("leader_to"))
+
+
 def trend_differences(original: DataFrame, amended: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """How far a change of inputs moved each state's lead-party shares and
     shift: amended minus original, per (state, state_po) present in either."""

@@ -172,7 +172,18 @@ def run_region_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_state_margin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.margin_changes(T.state_trends(staged(spark, data_dir), SPEC), SPEC)
+    return T.margin_changes(T.state_trends(staged(spark, data_dir), SPEC), county=False, spec=SPEC)
+
+
+def run_county_margin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.margin_changes(T.county_trends(staged(spark, data_dir), SPEC), county=True, spec=SPEC)
+
+
+def run_region_cycle_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and consecutive election pair, the report states whose
+    leading party changed."""
+    cycles = S.report_rows(T.all_cycle_state_trends(staged(spark, data_dir), SPEC), SPEC)
+    return T.cycle_flips(S.by_region(cycles, regions(spark, data_dir), SPEC), SPEC)
 
 
 def run_amendment_trend_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -409,6 +409,13 @@ SELECT state, state_po, round(dem_2016 - rep_2016, 2) + 0.0 AS margin_2016, roun
 FROM state_trends WHERE {NOT_EXCLUDED}
 """
 
+COUNTY_MARGIN_CHANGES_SQL = COUNTY_BASE + f"""
+SELECT state, state_po, county_name, round(dem_2016 - rep_2016, 2) + 0.0 AS margin_2016,
+       round(dem_2020 - rep_2020, 2) + 0.0 AS margin_2020,
+       round(round(dem_2020 - rep_2020, 2) - round(dem_2016 - rep_2016, 2), 2) + 0.0 AS margin_change
+FROM county_trends WHERE {NOT_EXCLUDED}
+"""
+
 # ---------------------------------------------------------------- state overview
 
 REGION_CYCLE_SUMMARY_SQL = _all_cycles(county=False).replace("WITH ", "WITH cyc AS (WITH ", 1) + f"""
@@ -538,6 +545,14 @@ SELECT k.region, k.states_analyzed, k.avg_dem_shift, k.states_gained, k.biggest_
 FROM kp k LEFT JOIN fit f ON k.region = f.region LEFT JOIN rng r ON k.region = r.region
 """)
 
+REGION_CYCLE_FLIPS_SQL = REGION_CYCLE_SUMMARY_SQL.split("SELECT region, from_year, to_year, CAST(count(*)")[0] + f"""
+SELECT * FROM (
+  SELECT region, from_year, to_year, state, state_po, {_leader('dem_from', 'rep_from')} AS leader_from,
+         {_leader('dem_to', 'rep_to')} AS leader_to, dem_shift
+  FROM csel
+) WHERE leader_from <> leader_to
+"""
+
 # ---------------------------------------------------------------- county deep dive
 
 DRILLDOWN_STATES_SQL = COUNTY_REPORT_BASE + """
@@ -726,6 +741,8 @@ def all_queries() -> dict[str, str]:
         "overlapping_share_states": OVERLAPPING_SHARE_STATES_SQL,
         "county_turnout_changes": COUNTY_TURNOUT_CHANGES_SQL,
         "state_margin_changes": STATE_MARGIN_CHANGES_SQL,
+        "county_margin_changes": COUNTY_MARGIN_CHANGES_SQL,
+        "region_cycle_flips": REGION_CYCLE_FLIPS_SQL,
         "amendment_trend_impact": AMENDMENT_TREND_IMPACT_SQL,
         "region_cycle_summary": REGION_CYCLE_SUMMARY_SQL,
         "state_rollup_differences": STATE_ROLLUP_DIFFERENCES_SQL,
