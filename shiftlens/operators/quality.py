@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftlens.functions.numeric import percent_share
 from shiftlens.operators.common import join_null_safe
 from shiftlens.operators.reconcile import coverage
 from shiftlens.operators.trends import pair_tallies
@@ -58,6 +59,17 @@ def reporting_patterns(staged: DataFrame, keys: list[str], spec: TrendSpec = DEF
     return agg.select(*keys, pattern.alias("pattern"), "total_rows", "mode_rows")
 
 
+def mode_shares(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per (state, year, mode), the votes cast through that voting mode and
+    their share of all per-mode votes of the state and year (TOTAL rows and
+    NULL modes left out).  Shows which channels carry a state's vote."""
+    modes = staged.where(F.col("mode").isNotNull() & (F.col("mode") != F.lit(spec.total_mode)))
+    per_mode = modes.groupBy("state", "year", "mode").agg(F.sum("candidatevotes").alias("votes"))
+    totals = per_mode.groupBy("state", "year").agg(F.sum("votes").alias("_all"))
+    joined = join_null_safe(per_mode, totals, ["state", "year"])
+    return joined.select("state", "year", "mode", "votes", percent_share("votes", "_all").alias("share_pct"))
+
+
 def ignored_breakdown_counties(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """County-years with only per-mode rows in states that are not flagged
     for summing, so the standard rules drop them.

@@ -276,6 +276,33 @@ def margin_changes(trends: DataFrame, county: bool = False, spec: TrendSpec = DE
     )
 
 
+def gain_streaks(cycle_trends: DataFrame, county: bool = True, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per geography over the every-cycle trends: pairs present, pairs with a
+    lead-party gain, and the longest run of consecutive election pairs that
+    all gained (a missing pair breaks a run).
+
+    Runs are found without ordering a whole state: the pair's index in the
+    election cycle minus the row's rank among the gaining rows is constant
+    along a run, so a window per geography (a county's few pairs) and a
+    group-by find them.
+    """
+    geo = geo_keys(county)
+    lead = spec.lead_prefix
+    years = F.array(*[F.lit(int(y)) for y in spec.cycle_years])
+    idx = F.array_position(years, F.col("from_year"))
+    gained = cycle_trends.where(F.col(f"{lead}_shift") > 0).withColumn("_i", idx)
+    w = Window.partitionBy(*geo).orderBy("_i")
+    runs = gained.withColumn("_run", F.col("_i") - F.row_number().over(w)).groupBy(*geo, "_run").agg(
+        F.count(F.lit(1)).alias("_len")
+    )
+    longest = runs.groupBy(*geo).agg(F.max("_len").alias("longest_gain_streak"))
+    counts = cycle_trends.groupBy(*geo).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col(f"{lead}_shift") > 0).alias("gain_pairs")
+    )
+    out = join_null_safe(counts, longest, geo, "left")
+    return out.select(*geo, "pairs", "gain_pairs", F.coalesce("longest_gain_streak", F.lit(0).cast("bigint")).alias("longest_gain_streak"))
+
+
 def cycle_flips(cycle_trends: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """Every-cycle trend rows whose leading party changed between the pair's
     two elections (a tie or a missing share has no leader)."""

@@ -186,6 +186,17 @@ def run_region_cycle_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.cycle_flips(S.by_region(cycles, regions(spark, data_dir), SPEC), SPEC)
 
 
+def run_county_cycle_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report county, its longest run of consecutive election pairs with a
+    Democratic gain, from the every-cycle county trends."""
+    cycles = S.report_rows(T.all_cycle_county_trends(staged(spark, data_dir), SPEC), SPEC)
+    return T.gain_streaks(cycles, county=True, spec=SPEC)
+
+
+def run_mode_share_of_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.mode_shares(staged(spark, data_dir), SPEC)
+
+
 def run_amendment_trend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, original and amended Democratic shares and shift, and how
     far the amendment feed moved the shift."""

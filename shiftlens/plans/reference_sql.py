@@ -553,6 +553,36 @@ SELECT * FROM (
 ) WHERE leader_from <> leader_to
 """
 
+COUNTY_CYCLE_STREAKS_SQL = _all_cycles(county=True).replace("WITH ", "WITH cyc AS (WITH ", 1) + f"""
+), crep AS (SELECT * FROM cyc WHERE {NOT_EXCLUDED}),
+gained AS (
+  SELECT *, list_position([{", ".join(str(y) for y in CYCLE_YEARS)}], from_year) AS i FROM crep WHERE dem_shift > 0
+), runs AS (
+  SELECT state, state_po, county_name,
+         i - row_number() OVER (PARTITION BY state, state_po, county_name ORDER BY i) AS run
+  FROM gained
+), longest AS (
+  SELECT state, state_po, county_name, max(n) AS longest FROM (
+    SELECT state, state_po, county_name, run, count(*) AS n FROM runs GROUP BY ALL) GROUP BY ALL
+), counts AS (
+  SELECT state, state_po, county_name, count(*) AS pairs, count_if(dem_shift > 0) AS gain_pairs FROM crep GROUP BY ALL
+)
+SELECT c.state, c.state_po, c.county_name, CAST(c.pairs AS BIGINT) AS pairs, CAST(c.gain_pairs AS BIGINT) AS gain_pairs,
+       CAST(coalesce(l.longest, 0) AS BIGINT) AS longest_gain_streak
+FROM counts c LEFT JOIN longest l ON c.state IS NOT DISTINCT FROM l.state AND c.state_po IS NOT DISTINCT FROM l.state_po
+  AND c.county_name IS NOT DISTINCT FROM l.county_name
+"""
+
+MODE_SHARE_OF_VOTES_SQL = _with(STAGED) + f""",
+per_mode AS (
+  SELECT state, year, mode, CAST(sum(candidatevotes) AS BIGINT) AS votes
+  FROM staged WHERE mode IS NOT NULL AND mode <> 'TOTAL' GROUP BY state, year, mode
+), totals AS (SELECT state, year, sum(votes) AS all_votes FROM per_mode GROUP BY state, year)
+SELECT p.state, p.year, p.mode, p.votes,
+       CASE WHEN t.all_votes <> 0 THEN {pct('p.votes', 't.all_votes')} END AS share_pct
+FROM per_mode p JOIN totals t ON p.state IS NOT DISTINCT FROM t.state AND p.year IS NOT DISTINCT FROM t.year
+"""
+
 # ---------------------------------------------------------------- county deep dive
 
 DRILLDOWN_STATES_SQL = COUNTY_REPORT_BASE + """
@@ -743,6 +773,8 @@ def all_queries() -> dict[str, str]:
         "state_margin_changes": STATE_MARGIN_CHANGES_SQL,
         "county_margin_changes": COUNTY_MARGIN_CHANGES_SQL,
         "region_cycle_flips": REGION_CYCLE_FLIPS_SQL,
+        "county_cycle_streaks": COUNTY_CYCLE_STREAKS_SQL,
+        "mode_share_of_votes": MODE_SHARE_OF_VOTES_SQL,
         "amendment_trend_impact": AMENDMENT_TREND_IMPACT_SQL,
         "region_cycle_summary": REGION_CYCLE_SUMMARY_SQL,
         "state_rollup_differences": STATE_ROLLUP_DIFFERENCES_SQL,
