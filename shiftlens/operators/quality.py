@@ -70,6 +70,19 @@ def mode_shares(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     return joined.select("state", "year", "mode", "votes", percent_share("votes", "_all").alias("share_pct"))
 
 
+def mode_share_shift(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per (state, mode) reported in both compared years: the mode's share of
+    the state's per-mode votes in each year and the change, in points."""
+    a, b = spec.from_year, spec.to_year
+    shares = mode_shares(staged.where(F.col("year").isin(a, b)), spec)
+    wide = shares.groupBy("state", "mode").agg(
+        F.max(F.when(F.col("year") == a, F.col("share_pct"))).alias(f"share_{a}"),
+        F.max(F.when(F.col("year") == b, F.col("share_pct"))).alias(f"share_{b}"),
+    )
+    both = wide.where(F.col(f"share_{a}").isNotNull() & F.col(f"share_{b}").isNotNull())
+    return both.withColumn("share_change", F.round(F.col(f"share_{b}") - F.col(f"share_{a}"), 2))
+
+
 def ignored_breakdown_counties(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """County-years with only per-mode rows in states that are not flagged
     for summing, so the standard rules drop them.

@@ -197,6 +197,12 @@ def run_mode_share_of_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.mode_shares(staged(spark, data_dir), SPEC)
 
 
+def run_state_mode_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and voting mode reported in both years, how the mode's share
+    of the state's per-mode votes changed from 2016 to 2020."""
+    return Q.mode_share_shift(staged(spark, data_dir), SPEC)
+
+
 def run_amendment_trend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, original and amended Democratic shares and shift, and how
     far the amendment feed moved the shift."""

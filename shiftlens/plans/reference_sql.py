@@ -583,6 +583,14 @@ SELECT p.state, p.year, p.mode, p.votes,
 FROM per_mode p JOIN totals t ON p.state IS NOT DISTINCT FROM t.state AND p.year IS NOT DISTINCT FROM t.year
 """
 
+STATE_MODE_SHIFT_SQL = MODE_SHARE_OF_VOTES_SQL.replace(
+    "WHERE mode IS NOT NULL AND mode <> 'TOTAL'", "WHERE mode IS NOT NULL AND mode <> 'TOTAL' AND year IN (2016, 2020)"
+).replace("SELECT p.state, p.year", "SELECT * FROM (SELECT state, mode, max(CASE WHEN year = 2016 THEN share_pct END) AS share_2016,\n"
+          "  max(CASE WHEN year = 2020 THEN share_pct END) AS share_2020 FROM (SELECT p.state, p.year", 1) + """
+) GROUP BY state, mode) WHERE share_2016 IS NOT NULL AND share_2020 IS NOT NULL
+"""
+STATE_MODE_SHIFT_SQL = f"SELECT *, round(share_2020 - share_2016, 2) + 0.0 AS share_change FROM ({STATE_MODE_SHIFT_SQL})"
+
 # ---------------------------------------------------------------- county deep dive
 
 DRILLDOWN_STATES_SQL = COUNTY_REPORT_BASE + """
@@ -775,6 +783,7 @@ def all_queries() -> dict[str, str]:
         "region_cycle_flips": REGION_CYCLE_FLIPS_SQL,
         "county_cycle_streaks": COUNTY_CYCLE_STREAKS_SQL,
         "mode_share_of_votes": MODE_SHARE_OF_VOTES_SQL,
+        "state_mode_shift": STATE_MODE_SHIFT_SQL,
         "amendment_trend_impact": AMENDMENT_TREND_IMPACT_SQL,
         "region_cycle_summary": REGION_CYCLE_SUMMARY_SQL,
         "state_rollup_differences": STATE_ROLLUP_DIFFERENCES_SQL,
