@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from shiftlens.llm import (
     best_fit_packing,
+    byte_bpe,
     language_profiles,
+    learned_partitions,
     order_minhash,
+    spot_signatures,
     suffix_trees,
+    token_attribution,
+    training_order,
 )
 
 
@@ -51,3 +56,33 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = best_fit_packing.cut_documents(
         _table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return best_fit_packing.pack_pieces(pieces)
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and how near it is to an edited text's and the next one's."""
+    return spot_signatures.fingerprint_edits(_table(spark, data_dir, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level tokens and of what they decode to."""
+    docs = _table(spark, data_dir, "documents")
+    return byte_bpe.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken")).drop("ids")
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens of its document each line accounts for."""
+    return token_attribution.count_section_tokens(
+        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in training order, in fixed-stride shards."""
+    sequences = training_order.cut_sequences(
+        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), end_id=50256)
+    return training_order.write_order(sequences, key=2024)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return learned_partitions.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
