@@ -6,10 +6,10 @@ sketch hashes all of them, takes the few smallest and keeps them in text order.
 Two texts agree on a sketch only if they share those runs in the same order,
 which becomes likely as their edit similarity rises.
 
-Texts that agree on a sketch are candidates.  Candidates are aligned: the
-longest chain of shared runs that stand in the same order in both texts and no
-farther apart than the wanted similarity allows.  The similarity is the share
-of the longer text's words that lie in the chain.
+Texts that agree on a sketch are candidates.  Candidates are aligned: the longest
+chain of shared runs that stand in the same order in both texts and no farther
+apart than the wanted similarity allows.  The similarity is the share of the
+longer text's words that lie in the chain.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.llm.components import connected_components
@@ -32,20 +32,25 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 40
 MINIMA = 5
+#: Turns in which each sketch aligns one text with the others.
+TURNS = 3
 
 _MARKS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, 1024, np.uint64) | np.uint64(1)
 
 
-def labelled_runs(text: str) -> np.ndarray:
-    """A hash of each run of words and its count so far, in text order.
+def text_words(text: str) -> np.ndarray:
+    """A 32-bit hash of each word; case and ASCII punctuation do not count."""
+    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass").translate(_MARKS), np.uint8)
+    return word_hashes(data, *word_spans(data)).astype(np.uint32)
+
 
-    Case and ASCII punctuation do not count.  A text of fewer than five words
-    is one run.
+def labelled_runs(words: np.ndarray) -> np.ndarray:
+    """A hash of each run of five words and its count so far, in text order.
+
+    Fewer than five words are one run.
     """
-    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass").translate(_MARKS), np.uint8)
-    words = word_hashes(data, *word_spans(data))
-    runs = run_hashes(words, min(RUN_WORDS, len(words))) if len(words) else words
+    runs = run_hashes(words.astype(np.uint64), min(RUN_WORDS, len(words))) if len(words) else words.astype(np.uint64)
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(runs) else order
@@ -55,20 +60,24 @@ def labelled_runs(text: str) -> np.ndarray:
     return out
 
 
-def order_sketches(runs: np.ndarray, sketches: int = SKETCHES, minima: int = MINIMA) -> np.ndarray:
-    """One hash for each sketch: its smallest runs, in the order of the text."""
+def order_sketches(
+    runs: np.ndarray, sketches: int = SKETCHES, minima: int = MINIMA
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each sketch a hash of its smallest runs, in the order of the text, and
+    the place of the first of them."""
     if not len(runs):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     values = runs[None, :] * _SEEDS[:sketches, None]
     rows, taken = np.arange(sketches), []
     for _ in range(min(minima, len(runs))):
         taken.append(values.argmin(axis=1))
         values[rows, taken[-1]] = np.iinfo(np.uint64).max
-    chosen = runs[np.sort(np.stack(taken, axis=1), axis=1)]
+    places = np.sort(np.stack(taken, axis=1), axis=1)
+    chosen = runs[places]
     out = np.arange(sketches).astype(np.uint64)
     for k in range(chosen.shape[1]):
         out = mix(out * np.uint64(0x9E3779B97F4A7C15) + chosen[:, k])
-    return out
+    return out, places[:, 0]
 
 
 def _longest_chain(at: np.ndarray) -> np.ndarray:
@@ -92,80 +101,133 @@ def _longest_chain(at: np.ndarray) -> np.ndarray:
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
-    """The share of the longer text's words in the best chain of shared runs.
+    """The share of the longer text's words that lie in the best chain of shared runs.
 
-    Runs farther apart than ``at_least`` allows are outside the band.
+    ``a`` and ``b`` are word hashes.  Runs farther apart than ``at_least``
+    allows are outside the band.
     """
     if not len(a) or not len(b):
         return 0.0
-    if len(a) == len(b) and np.array_equal(a, b):
+    if np.array_equal(a, b):
         return 1.0
-    words = max(len(a), len(b)) + RUN_WORDS - 1
-    _, i, j = np.intersect1d(a, b, return_indices=True)
-    near = np.abs(i - j) <= (1 - at_least) * words + RUN_WORDS
+    longer = max(len(a), len(b))
+    _, i, j = np.intersect1d(labelled_runs(a), labelled_runs(b), assume_unique=True, return_indices=True)
+    near = np.abs(i - j) <= (1 - at_least) * longer
     i, j = i[near], j[near]
     if not len(i):
         return 0.0
     order = np.argsort(i)
     i, j = i[order], j[order]
     chain = _longest_chain(j)
-    covered = min(RUN_WORDS + np.minimum(np.diff(x[chain]), RUN_WORDS).sum() for x in (i, j))
-    return float(covered / words)
+    return float(min(RUN_WORDS + np.minimum(np.diff(x[chain]), RUN_WORDS).sum() for x in (i, j)) / longer)
 
 
-def _sketch(sketches: int, minima: int):
+def _sketcher(sketches: int, minima: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                runs = [labelled_runs(t) for t in part["text"]]
-                yield pd.DataFrame({
-                    "id": part["id"], "words": [len(r) + RUN_WORDS - 1 for r in runs],
-                    "runs": [r.astype(np.uint32).tobytes() for r in runs],
-                    "sketches": [order_sketches(r, sketches, minima).view(np.int64) for r in runs],
-                })
+            words = [text_words(t) for t in batch["text"]]
+            found = [order_sketches(labelled_runs(w), sketches, minima) for w in words]
+            yield pd.DataFrame({
+                "id": batch["id"], "words": [len(w) for w in words],
+                "sketches": [s.view(np.int64) for s, _ in found], "places": [p for _, p in found],
+            })
 
     return sketch
 
 
+def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"id": batch["id"], "hashed": [text_words(t).tobytes() for t in batch["text"]]})
+
+
 def _aligner(similarity: float):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = [
                 aligned_share(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), similarity) >= similarity
-                for a, b in zip(batch["runs_a"], batch["runs_b"])
+                for a, b in zip(batch["hashed_a"], batch["hashed_b"])
             ]
             yield batch.loc[linked, ["a", "b"]]
 
     return align
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _linked(pairs: DataFrame, hashed: DataFrame, similarity: float) -> DataFrame:
     """The candidate pairs whose alignment reaches ``similarity``."""
-    runs = texts.select("id", "runs").dropDuplicates(["id"])
     both = (
-        pairs.join(runs.withColumnsRenamed({"id": "a", "runs": "runs_a"}), "a")
-        .join(runs.withColumnsRenamed({"id": "b", "runs": "runs_b"}), "b")
+        pairs.join(hashed.withColumnsRenamed({"id": "a", "hashed": "hashed_a"}), "a")
+        .join(hashed.withColumnsRenamed({"id": "b", "hashed": "hashed_b"}), "b")
     )
     return cut_lineage(both.mapInPandas(_aligner(similarity), "a long, b long"))
 
 
-def _between_components(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts that share a sketch but not a component.
+def _may_link(a: str, b: str, similarity: float):
+    """Whether an alignment through the place where two texts agree can reach the
+    wanted similarity: it has no more words before and after than either text."""
+    words, place = [F.col(f"{x}words") for x in (a, b)], [F.col(f"{x}place") for x in (a, b)]
+    after = F.least(words[0] - place[0], words[1] - place[1])
+    return F.least(*place) + after >= similarity * F.greatest(*words)
 
-    Components are paired first, so the many texts of one component are never
-    paired with each other.  Pairs whose lengths rule a link out are left out.
+
+def _with_one_each(members: DataFrame, turn: int, similarity: float) -> DataFrame:
+    """Pairs of one text of each sketch and the texts of other components there."""
+    chosen = members.groupBy("sketch").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"),
+        F.min_by(F.struct("id", "component", "words", "place"), F.xxhash64("id", F.lit(turn))).alias("one"))
+    pairs = members.join(chosen.where("lo < hi").select("sketch", "one"), "sketch")
+    return pairs.where(
+        (F.col("component") != F.col("one.component")) & _may_link("", "one.", similarity)
+    ).select(F.least("id", "one.id").alias("a"), F.greatest("id", "one.id").alias("b")).distinct()
+
+
+def _place_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            part = batch.iloc[at : at + 200]
+            runs = [labelled_runs(np.frombuffer(x, np.uint32)) for x in part["hashed"]]
+            sizes = [len(r) for r in runs]
+            yield pd.DataFrame({
+                "id": np.repeat(part["id"].to_numpy(), sizes), "component": np.repeat(part["component"].to_numpy(), sizes),
+                "at": np.concatenate([np.arange(n) for n in sizes]), "run": np.concatenate(runs).view(np.int64)})
+
+
+def _still_open(members: DataFrame, hashed: DataFrame, similarity: float) -> DataFrame:
+    """The members that a link to another component can still reach.
+
+    Only words in runs that also occur in another component can match there.
+    Texts in which these are too few share a passage, but no more than that;
+    there may be very many of them, and pairing them would find nothing.
     """
     mixed = members.groupBy("sketch").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     members = members.join(mixed.where("lo < hi").select("sketch"), "sketch")
-    own = members.select("sketch", "component").distinct()
-    sides = own.withColumnRenamed("component", "component_a").join(
-        own.withColumnRenamed("component", "component_b"), "sketch").where("component_a < component_b")
-    side = lambda x: members.withColumnsRenamed({"id": x, "component": f"component_{x}", "words": f"words_{x}"})
-    pairs = sides.join(side("a"), ["sketch", "component_a"]).join(side("b"), ["sketch", "component_b"])
-    return pairs.where(
-        F.least("words_a", "words_b") >= similarity * F.greatest("words_a", "words_b")
-    ).select("a", "b").distinct()
+    runs = write_aside(members.select("id", "component").distinct().join(hashed, "id").mapInPandas(
+        _place_runs, "id long, component long, at int, run long"))
+    common = runs.groupBy("run").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    before = F.lag("at").over(Window.partitionBy("id").orderBy("at"))
+    matching = (
+        runs.join(common, "run", "left_semi")
+        .withColumn("new", F.least(F.coalesce(F.col("at") - before, F.lit(RUN_WORDS)), F.lit(RUN_WORDS)))
+        .groupBy("id").agg(F.sum("new").alias("matching")))
+    return members.join(matching, "id").where(F.col("matching") >= similarity * F.col("words")).drop("matching")
+
+
+def _between_components(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts that share a sketch but not a component.
+
+    Components are paired first, so the many texts of one component are never
+    paired with each other.  Pairs that ``_may_link`` rules out are left out.
+    """
+    own = members.groupBy("sketch", "component").agg(
+        F.min("words").alias("words"), F.max("place").alias("before"), F.max(F.col("words") - F.col("place")).alias("after"))
+    side = lambda df, x: df.withColumnsRenamed({c: f"{x}_{c}" for c in df.columns if c != "sketch"})
+    room = F.least("a_before", "b_before") + F.least("a_after", "b_after")
+    sides = side(own, "a").join(side(own, "b"), "sketch").where(
+        (F.col("a_component") < F.col("b_component")) & (room >= similarity * F.greatest("a_words", "b_words")))
+    pairs = (
+        sides.select("sketch", "a_component", "b_component")
+        .join(side(members, "a"), ["sketch", "a_component"]).join(side(members, "b"), ["sketch", "b_component"]))
+    return pairs.where(_may_link("a_", "b_", similarity)).select(
+        F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -174,27 +236,38 @@ def near_duplicates(
     """``doc_id`` and ``class_id`` (the smallest doc_id of its class) of each row.
 
     Equal texts share a class, and so do texts joined by a chain of links.
-    Each text is aligned with one text of every sketch it agrees on.  Texts
-    that agree on a sketch and are still in different classes are then all
-    aligned, so no candidate is left out and no group is paired with itself.
+    In each turn, every sketch aligns one of its texts with those of other
+    classes, which soon joins large groups at a cost in proportion to their
+    size.  Texts that agree on a sketch, are still in different classes and share
+    enough with other classes are then all aligned, so no link is left out.
     A null text is in a class of its own; a text without words only equals
     itself.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("id"), "text")
-    texts = write_aside(
-        rows.where("text is not null").select("id", "text")
-        .mapInPandas(_sketch(sketches, minima), "id long, words int, runs binary, sketches array<long>"))
-    agreed = texts.select("id", "words", F.explode("sketches").alias("sketch"))
-    shared = agreed.groupBy("sketch").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    members = write_aside(agreed.join(shared.select("sketch", "a"), "sketch").distinct())
-    links = _linked(members.where("a <> id").select("a", F.col("id").alias("b")).distinct(), texts, similarity)
-    found = connected_components(links)
-    placed = cut_lineage(
-        members.drop("a").join(found.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id")))
-    more = _linked(_between_components(placed, similarity), texts, similarity)
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    texts = rows.where("text is not null").select("id", "text")
+    sketched = write_aside(texts.mapInPandas(_sketcher(sketches, minima), "id long, words int, sketches array<long>, places array<int>"))
+    agreed = sketched.select("id", "words", F.explode(F.arrays_zip("sketches", "places")).alias("x")).select(
+        "id", "words", F.col("x.sketches").alias("sketch"), F.col("x.places").alias("place"))
+    shared = agreed.groupBy("sketch").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    members = write_aside(agreed.join(shared.select("sketch"), "sketch").distinct())
+    hashed = write_aside(
+        texts.dropDuplicates(["id"]).join(members.select("id").distinct(), "id", "left_semi")
+        .mapInPandas(_hashed, "id long, hashed binary"))
+
+    placed, links, found = members.withColumn("component", F.col("id")), None, None
+    for turn in range(TURNS + 1):
+        if turn < TURNS:
+            pairs = _with_one_each(placed, turn, similarity)
+        else:
+            pairs = _between_components(cut_lineage(_still_open(placed, hashed, similarity)), similarity)
+        new = _linked(pairs, hashed, similarity)
+        if turn and new.isEmpty():
+            continue
+        links = links.unionByName(new) if links else new
+        found = connected_components(links)
+        placed = cut_lineage(members.join(found.withColumnRenamed("node", "id"), "id", "left")
+                             .withColumn("component", F.coalesce("component", "id")))
+
     known = rows.select("doc_id", F.when(F.col("text").isNotNull(), F.col("id")).alias("node"))
     known = known.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
     first = known.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))

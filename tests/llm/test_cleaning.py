@@ -113,12 +113,16 @@ def test_classes_hold_every_similar_pair(spark):
 
 
 def test_alignment_keeps_order_and_stays_in_its_band():
-    a = order_minhash.labelled_runs(" ".join(words(3, 200)))
-    swapped = order_minhash.labelled_runs(" ".join(words(3, 200)[100:] + words(3, 200)[:100]))
+    text = words(3, 200)
+    a = order_minhash.text_words(" ".join(text))
+    swapped = order_minhash.text_words(" ".join(text[100:] + text[:100]))
+    edited = order_minhash.text_words(" ".join("new" if k % 20 == 19 else x for k, x in enumerate(text)))
     assert order_minhash.aligned_share(a, a) == 1
-    assert 0.45 < order_minhash.aligned_share(a, swapped) <= 0.5
+    assert order_minhash.aligned_share(a, edited) == 1 - 10 / 200
+    assert order_minhash.aligned_share(a, a[30:]) == 170 / 200 == order_minhash.aligned_share(a[30:], a)
+    assert order_minhash.aligned_share(a, swapped) == 0.5
     assert order_minhash.aligned_share(a, swapped, 0.8) == 0
-    repeated = order_minhash.labelled_runs("a b c d e " * 50)
+    repeated = order_minhash.labelled_runs(order_minhash.text_words("a b c d e " * 50))
     assert len(set(repeated.tolist())) == len(repeated)
 
 
