@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.llm.components import connected_components
@@ -34,6 +34,8 @@ SKETCHES = 40
 MINIMA = 5
 #: Turns in which each sketch aligns one text with the others.
 TURNS = 3
+#: Runs compared in one task when leftover texts are sifted.
+SHARE_RUNS = 1_000_000
 
 _MARKS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, 1024, np.uint64) | np.uint64(1)
@@ -180,15 +182,42 @@ def _with_one_each(members: DataFrame, turn: int, similarity: float) -> DataFram
     ).select(F.least("id", "one.id").alias("a"), F.greatest("id", "one.id").alias("b")).distinct()
 
 
-def _place_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), 200):
-            part = batch.iloc[at : at + 200]
-            runs = [labelled_runs(np.frombuffer(x, np.uint32)) for x in part["hashed"]]
-            sizes = [len(r) for r in runs]
-            yield pd.DataFrame({
-                "id": np.repeat(part["id"].to_numpy(), sizes), "component": np.repeat(part["component"].to_numpy(), sizes),
-                "at": np.concatenate([np.arange(n) for n in sizes]), "run": np.concatenate(runs).view(np.int64)})
+def _deal_runs(shares: int):
+    """Each text's runs and their places, dealt by run."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, component, hashed in zip(batch["id"], batch["component"], batch["hashed"]):
+                runs = labelled_runs(np.frombuffer(hashed, np.uint32))
+                own = runs % np.uint64(shares)
+                for share in np.unique(own).tolist():
+                    at = np.flatnonzero(own == share)
+                    rows.append((share, text, component, runs[at].tobytes(), at.astype(np.int32).tobytes()))
+            yield pd.DataFrame(rows, columns=["share", "id", "component", "runs", "places"])
+
+    return deal
+
+
+def _in_other_components(dealt: pd.DataFrame) -> pd.DataFrame:
+    """The places of each text's runs that another component has too."""
+    runs = [np.frombuffer(x, np.uint64) for x in dealt["runs"]]
+    sizes = [len(r) for r in runs]
+    _, run = np.unique(np.concatenate(runs), return_inverse=True)
+    component = np.repeat(dealt["component"].to_numpy(), sizes)
+    any_of = np.empty(run.max() + 1, np.int64)
+    any_of[run] = component
+    mixed = np.zeros(len(any_of), bool)
+    mixed[run[any_of[run] != component]] = True
+    found = np.split(mixed[run], np.cumsum(sizes)[:-1])
+    places = [np.frombuffer(p, np.int32)[f].tobytes() for p, f in zip(dealt["places"], found)]
+    return pd.DataFrame({"id": dealt["id"], "places": places})
+
+
+def _covered_words(places: pd.Series) -> pd.Series:
+    """How many words the runs at these places cover."""
+    ordered = [np.sort(np.frombuffer(b"".join(p), np.int32)) for p in places]
+    return pd.Series([int(np.minimum(np.diff(p), RUN_WORDS).sum()) + RUN_WORDS * (len(p) > 0) for p in ordered])
 
 
 def _still_open(members: DataFrame, hashed: DataFrame, similarity: float) -> DataFrame:
@@ -199,18 +228,23 @@ def _still_open(members: DataFrame, hashed: DataFrame, similarity: float) -> Dat
     there may be very many of them, and pairing them would find nothing.
     """
     mixed = members.groupBy("sketch").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    members = members.join(mixed.where("lo < hi").select("sketch"), "sketch")
-    runs = write_aside(members.select("id", "component").distinct().join(hashed, "id").mapInPandas(
-        _place_runs, "id long, component long, at int, run long"))
-    common = runs.groupBy("run").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    before = F.lag("at").over(Window.partitionBy("id").orderBy("at"))
-    matching = (
-        runs.join(common, "run", "left_semi")
-        .withColumn("new", F.least(F.coalesce(F.col("at") - before, F.lit(RUN_WORDS)), F.lit(RUN_WORDS)))
-        .groupBy("id").agg(F.sum("new").alias("matching")))
+    members = cut_lineage(members.join(mixed.where("lo < hi").select("sketch"), "sketch"))
+    texts = members.select("id", "component", "words").distinct()
+    shares = max(1, -(-(texts.agg(F.sum("words")).first()[0] or 0) // SHARE_RUNS))
+    matching = _matching(texts, hashed, shares)
     return members.join(matching, "id").where(F.col("matching") >= similarity * F.col("words")).drop("matching")
 
 
+def _matching(texts: DataFrame, hashed: DataFrame, shares: int) -> DataFrame:
+    """How many words of each text lie in runs that another component has too."""
+    places = (
+        texts.join(hashed, "id")
+        .mapInPandas(_deal_runs(shares), "share long, id long, component long, runs binary, places binary")
+        .groupBy("share").applyInPandas(_in_other_components, "id long, places binary")
+        .groupBy("id").agg(F.collect_list("places").alias("places")))
+    return places.select("id", F.pandas_udf(_covered_words, "int")("places").alias("matching"))
+
+
 def _between_components(members: DataFrame, similarity: float) -> DataFrame:
     """All pairs of texts that share a sketch but not a component.
 
