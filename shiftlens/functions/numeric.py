@@ -25,9 +25,12 @@ def percent_share(votes, total) -> Column:
     """
     v = _col(votes).cast("long")
     t = _col(total).cast("long")
-    num = F.lit(20000) * F.abs(v) + F.abs(t)
-    den = F.lit(2) * F.abs(t)
-    hundredths = ((num - F.pmod(num, den)) / den).cast("long")
+    wide = "decimal(25,0)"
+    small = F.abs(v) < F.lit(1 << 48)
+    small = small & (F.abs(t) < F.lit(1 << 48))
+    quotient = lambda kind: F.call_function(
+        "div", F.lit(20000).cast(kind) * F.abs(v).cast(kind) + F.abs(t).cast(kind), F.lit(2).cast(kind) * F.abs(t).cast(kind))
+    hundredths = F.when(small, quotient("long")).otherwise(quotient(wide).cast("long"))
     return F.when(t != 0, (F.signum(v) * F.signum(t) * hundredths) / F.lit(100.0))
 
 

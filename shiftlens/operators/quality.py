@@ -61,9 +61,10 @@ def reporting_patterns(staged: DataFrame, keys: list[str], spec: TrendSpec = DEF
 
 def mode_shares(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """Per (state, year, mode), the votes cast through that voting mode and
-    their share of all per-mode votes of the state and year (TOTAL rows and
-    NULL modes left out).  Shows which channels carry a state's vote."""
-    modes = staged.where(F.col("mode").isNotNull() & (F.col("mode") != F.lit(spec.total_mode)))
+    their share of all per-mode votes of the state and year.  Shows which
+    channels carry a state's vote, so rows with a NULL mode or any spelling of
+    TOTAL are left out."""
+    modes = staged.where(F.upper(F.trim("mode")) != F.lit(spec.total_mode))
     per_mode = modes.groupBy("state", "year", "mode").agg(F.sum("candidatevotes").alias("votes"))
     totals = per_mode.groupBy("state", "year").agg(F.sum("votes").alias("_all"))
     joined = join_null_safe(per_mode, totals, ["state", "year"])
@@ -99,6 +100,6 @@ def ignored_breakdown_counties(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC
     )
     state_total = tagged.groupBy("year", "state").agg(F.bool_or("is_total").alias("state_has_total"))
     only_modes = county.where(F.col("_total_rows") == 0)
-    not_flagged = only_modes.join(flagged, only_modes["state"] == flagged["state"], "left_anti")
-    out = join_null_safe(not_flagged, state_total, ["year", "state"], "left")
+    not_flagged = only_modes.join(F.broadcast(flagged), only_modes["state"] == flagged["state"], "left_anti")
+    out = join_null_safe(not_flagged, F.broadcast(state_total), ["year", "state"], "left")
     return out.select("year", "state", "county_name", "mode_rows", "state_has_total")

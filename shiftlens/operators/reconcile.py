@@ -126,7 +126,8 @@ def reconcile(tagged: DataFrame, county: bool, spec: TrendSpec = DEFAULT_SPEC) -
         .withColumn("branch", F.lit(REPORTED))
     )
     flagged = coverage(tagged).select(*PAIR, "state")
-    breakdown = tagged.where(~F.col("is_total")).join(flagged, [*PAIR, "state"], "left_semi")
+    # At most one row for each state and pair of years.
+    breakdown = tagged.where(~F.col("is_total")).join(F.broadcast(flagged), [*PAIR, "state"], "left_semi")
     if county:
         breakdown = breakdown.where(F.col("county_name").isNotNull())
     numer = (

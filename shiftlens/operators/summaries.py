@@ -64,8 +64,10 @@ def trend_fit(selected: DataFrame, groups: DataFrame, by: str = "region", x: str
         F.var_pop(xd).alias("_vx"),
         F.var_pop(yd).alias("_vy"),
         F.covar_pop(yd, xd).alias("_cxy"),
+        (F.min(xd) < F.max(xd)).alias("_x_varies"),
+        (F.min(yd) < F.max(yd)).alias("_y_varies"),
     )
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    ok = (F.col("n") >= 2) & F.col("_x_varies")
     corr = F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))
     out = groups.join(agg, by, "left")
     out = _fill_counts(out, ["n"])
@@ -74,7 +76,7 @@ def trend_fit(selected: DataFrame, groups: DataFrame, by: str = "region", x: str
         "n",
         F.when(ok, F.col("_slope")).alias("slope"),
         F.when(ok, F.col("_intercept")).alias("intercept"),
-        F.when(ok & (F.col("_vy") > 0), corr * corr).alias("r2"),
+        F.when(ok & F.col("_y_varies"), corr * corr).alias("r2"),
     )
 
 
@@ -87,8 +89,10 @@ def correlation(selected: DataFrame, groups: DataFrame, by: str = "region", x: s
         F.var_pop(xd).alias("_vx"),
         F.var_pop(yd).alias("_vy"),
         F.covar_pop(yd, xd).alias("_cxy"),
+        (F.min(xd) < F.max(xd)).alias("_x_varies"),
+        (F.min(yd) < F.max(yd)).alias("_y_varies"),
     )
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    ok = (F.col("n") >= 2) & F.col("_x_varies") & F.col("_y_varies")
     out = _fill_counts(groups.join(agg, by, "left"), ["n"])
     return out.select(by, "n", F.when(ok, F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation"))
 
@@ -112,7 +116,8 @@ def share_range(selected: DataFrame, keys: list[str], a: str, b: str, pad: int =
 def share_comparison(selected: DataFrame, keys: list[str], a: str, b: str, cols: list[str]) -> DataFrame:
     """Rows with their group's no-change line ends attached."""
     rng = share_range(selected, keys, a, b)
-    return join_null_safe(selected.select(*keys, *[c for c in cols if c not in keys]), rng, keys)
+    # One row for each group, so groups with many rows are not gathered.
+    return join_null_safe(selected.select(*keys, *[c for c in cols if c not in keys]), F.broadcast(rng), keys)
 
 
 def county_group_summary(counties: DataFrame, groups: DataFrame, by: str = "region") -> DataFrame:

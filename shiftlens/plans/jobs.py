@@ -433,14 +433,14 @@ def run_state_overview_report(
 # ---------------------------------------------------------------- raw CSV files
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return parse_return_lines(read_return_lines(spark, table_path(data_dir, "return_files")))
+def _parsed(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, DataFrame]:
+    return parse_return_lines(read_return_lines(spark, table_path(data_dir, "return_files")), **options)
 
 
 def run_ingest_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows, stored as the ``ingested_returns`` table (and the
     malformed lines as ``quarantined_return_lines``)."""
-    parsed, bad = _parsed(spark, data_dir)
+    parsed, bad = _parsed(spark, data_dir, materialize=True)
     store_table(bad, "quarantined_return_lines")
     return store_table(parsed, "ingested_returns")
 
@@ -493,29 +493,35 @@ def run_incremental_trend_refresh(spark: SparkSession, data_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- streams
 #
-# Each stream job reads the stored table's folder as a stream of arriving
-# files (only files named for that table), processes everything that has
-# arrived and returns the published result.  Progress lives in a folder
+# Each stream job reads a stored table, one file or a folder of them, as a
+# stream of arriving files, processes everything that has arrived and returns
+# the published result.  Progress lives in a folder
 # keyed by the inputs, so a rerun resumes instead of starting over.
 
 
+def arriving_table(data_dir: str, name: str) -> str:
+    """A stored table as a stream source: a pattern that only it matches, since
+    a stream takes a single file only through a pattern."""
+    return table_path(data_dir, f"[{name[0]}]{name[1:]}")
+
+
 def run_stream_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_dir(spark, "state_trends_stream", returns_path(data_dir))
-    return stream_trends_to_end(spark, data_dir, folder, county=False, glob="county_returns*.parquet")
+    return stream_trends_to_end(spark, arriving_table(data_dir, "county_returns"), folder, county=False)
 
 
 def run_stream_county_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_dir(spark, "county_trends_stream", returns_path(data_dir))
-    return stream_trends_to_end(spark, data_dir, folder, county=True, glob="county_returns*.parquet")
+    return stream_trends_to_end(spark, arriving_table(data_dir, "county_returns"), folder, county=True)
 
 
 def run_stream_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_dir(spark, "return_files_stream", table_path(data_dir, "return_files"))
-    return stream_return_files_to_end(spark, data_dir, folder, glob="return_files*.parquet")
+    return stream_return_files_to_end(spark, arriving_table(data_dir, "return_files"), folder)
 
 
 def run_stream_amendment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     amend = table_path(data_dir, "return_amendments")
     folder = job_dir(spark, "amendment_upsert_stream", returns_path(data_dir), amend)
     base = read_raw_returns(spark, returns_path(data_dir))
-    return stream_amendments_to_end(spark, base, data_dir, folder, glob="return_amendments*.parquet")
+    return stream_amendments_to_end(spark, base, arriving_table(data_dir, "return_amendments"), folder)

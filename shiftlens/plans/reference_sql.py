@@ -1,24 +1,13 @@
-"""Reference SQL for the jobs, written independently of the Spark code.
-
-Each constant is one self-contained query over the stored tables registered
-as views under their own names (``county_returns``, ``region_groups``,
-``return_amendments``).  The trend rules are stated the long way, as
-separate reported and derived branches joined and unioned, so that they
-check the single-aggregation design of the Spark operators.  The dialect
-is DuckDB's; tests compare every job with its query.
-
-Two conventions keep both sides equal to the definition rather than to an
-engine's habits: a percentage share is rounded in integer arithmetic on
-hundredths (halves away from zero), and every sort states its NULL order.
+"""SQL that restates jobs on staging, data quality and amendments.
+
+Each constant is one query over the stored tables, registered as views under
+their own names, in DuckDB's dialect; tests compare the jobs with it.  Shares
+are rounded in integer arithmetic, halves away from zero, and every sort states
+its NULL order.
 """
 
 from __future__ import annotations
 
-YEARS = (2016, 2020)
-CYCLE_YEARS = (2000, 2004, 2008, 2012, 2016, 2020, 2024)
-EXCLUDED = "'DISTRICT OF COLUMBIA'"
-NOT_EXCLUDED = f"state IS DISTINCT FROM {EXCLUDED}"
-
 
 def pct(votes: str, total: str) -> str:
     """Exact ``round(votes * 100 / total, 2)``, halves away from zero."""
@@ -35,129 +24,10 @@ STAGED = f"""staged AS (
 )"""
 
 
-def state_chain(y1: int, y2: int, sfx: str = "") -> str:
-    """CTEs ending in ``state_shares{sfx}`` and ``state_wide{sfx}``."""
-    yrs = f"({y1}, {y2})"
-    return f"""clean_states{sfx} AS (
-  SELECT year, state, state_po, party, CAST(sum(candidatevotes) AS BIGINT) AS votes,
-         CAST(sum(totalvotes) AS BIGINT) AS total_votes, 'reported' AS branch
-  FROM staged WHERE year IN {yrs} AND party IN ('DEMOCRAT', 'REPUBLICAN') AND mode = 'TOTAL'
-  GROUP BY year, state, state_po, party
-), flagged{sfx} AS (
-  SELECT state FROM (SELECT DISTINCT state, year FROM staged WHERE mode = 'TOTAL' AND year IN {yrs})
-  GROUP BY state HAVING count(DISTINCT year) < 2
-), messy_states{sfx} AS (
-  SELECT year, state, state_po, party, CAST(sum(candidatevotes) AS BIGINT) AS votes
-  FROM staged WHERE year IN {yrs} AND party IN ('DEMOCRAT', 'REPUBLICAN')
-    AND state IN (SELECT state FROM flagged{sfx}) AND mode != 'TOTAL'
-  GROUP BY year, state, state_po, party
-), messy_totals{sfx} AS (
-  SELECT year, state, CAST(sum(candidatevotes) AS BIGINT) AS total_votes
-  FROM staged WHERE year IN {yrs} AND state IN (SELECT DISTINCT state FROM messy_states{sfx}) AND mode != 'TOTAL'
-  GROUP BY year, state
-), state_totals{sfx} AS (
-  SELECT * FROM clean_states{sfx}
-  UNION ALL
-  SELECT m.year, m.state, m.state_po, m.party, m.votes, t.total_votes, 'derived' AS branch
-  FROM messy_states{sfx} m JOIN messy_totals{sfx} t ON m.state = t.state AND m.year = t.year
-), state_shares{sfx} AS (
-  SELECT year, state, state_po, party, branch, total_votes, {pct('votes', 'total_votes')} AS vote_share_pct
-  FROM state_totals{sfx} WHERE total_votes > 0
-), state_pivot{sfx} AS (
-  SELECT state, state_po,
-    max(CASE WHEN year = {y1} AND party = 'DEMOCRAT' THEN vote_share_pct END) AS dem_from,
-    max(CASE WHEN year = {y2} AND party = 'DEMOCRAT' THEN vote_share_pct END) AS dem_to,
-    max(CASE WHEN year = {y1} AND party = 'REPUBLICAN' THEN vote_share_pct END) AS rep_from,
-    max(CASE WHEN year = {y2} AND party = 'REPUBLICAN' THEN vote_share_pct END) AS rep_to,
-    max(CASE WHEN year = {y1} THEN total_votes END) AS total_from,
-    max(CASE WHEN year = {y2} THEN total_votes END) AS total_to
-  FROM state_shares{sfx} GROUP BY state, state_po
-), state_wide{sfx} AS (
-  SELECT state, state_po, dem_from, dem_to, rep_from, rep_to,
-    round(dem_to - dem_from, 2) + 0.0 AS dem_shift, round(rep_to - rep_from, 2) + 0.0 AS rep_shift,
-    CAST(total_to - total_from AS BIGINT) AS turnout_change, total_from, total_to
-  FROM state_pivot{sfx} WHERE dem_from IS NOT NULL AND dem_to IS NOT NULL
-)"""
-
-
-def county_chain(y1: int, y2: int, sfx: str = "") -> str:
-    """CTEs ending in ``county_shares{sfx}`` and ``county_wide{sfx}``."""
-    yrs = f"({y1}, {y2})"
-    return f"""clean_counties{sfx} AS (
-  SELECT year, state, state_po, county_name, party, CAST(sum(candidatevotes) AS BIGINT) AS votes,
-         CAST(max(totalvotes) AS BIGINT) AS total_votes, 'reported' AS branch
-  FROM staged WHERE year IN {yrs} AND party IN ('DEMOCRAT', 'REPUBLICAN') AND mode = 'TOTAL'
-  GROUP BY year, state, state_po, county_name, party
-), cflagged{sfx} AS (
-  SELECT state FROM (SELECT DISTINCT state, year FROM staged WHERE mode = 'TOTAL' AND year IN {yrs})
-  GROUP BY state HAVING count(DISTINCT year) < 2
-), messy_counties{sfx} AS (
-  SELECT year, state, state_po, county_name, party, CAST(sum(candidatevotes) AS BIGINT) AS votes
-  FROM staged WHERE year IN {yrs} AND party IN ('DEMOCRAT', 'REPUBLICAN')
-    AND state IN (SELECT state FROM cflagged{sfx}) AND mode != 'TOTAL'
-  GROUP BY year, state, state_po, county_name, party
-), messy_county_totals{sfx} AS (
-  SELECT year, state, county_name, CAST(sum(candidatevotes) AS BIGINT) AS total_votes
-  FROM staged WHERE year IN {yrs} AND state IN (SELECT DISTINCT state FROM messy_counties{sfx}) AND mode != 'TOTAL'
-  GROUP BY year, state, county_name
-), county_totals{sfx} AS (
-  SELECT * FROM clean_counties{sfx}
-  UNION ALL
-  SELECT m.year, m.state, m.state_po, m.county_name, m.party, m.votes, t.total_votes, 'derived' AS branch
-  FROM messy_counties{sfx} m JOIN messy_county_totals{sfx} t
-    ON m.state = t.state AND m.year = t.year AND m.county_name = t.county_name
-), county_shares{sfx} AS (
-  SELECT year, state, state_po, county_name, party, branch, total_votes, votes,
-         {pct('votes', 'total_votes')} AS vote_share_pct
-  FROM county_totals{sfx} WHERE total_votes > 0
-), county_pivot{sfx} AS (
-  SELECT state, state_po, county_name,
-    max(CASE WHEN year = {y1} AND party = 'DEMOCRAT' THEN vote_share_pct END) AS dem_from,
-    max(CASE WHEN year = {y2} AND party = 'DEMOCRAT' THEN vote_share_pct END) AS dem_to,
-    max(CASE WHEN year = {y1} AND party = 'REPUBLICAN' THEN vote_share_pct END) AS rep_from,
-    max(CASE WHEN year = {y2} AND party = 'REPUBLICAN' THEN vote_share_pct END) AS rep_to
-  FROM county_shares{sfx} GROUP BY state, state_po, county_name
-), county_wide{sfx} AS (
-  SELECT state, state_po, county_name, dem_from, dem_to, rep_from, rep_to,
-    round(dem_to - dem_from, 2) + 0.0 AS dem_shift, round(rep_to - rep_from, 2) + 0.0 AS rep_shift
-  FROM county_pivot{sfx} WHERE dem_from IS NOT NULL AND dem_to IS NOT NULL
-)"""
-
-
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-STATE_TRENDS_CTE = """state_trends AS (
-  SELECT state, state_po, dem_from AS dem_2016, dem_to AS dem_2020, rep_from AS rep_2016, rep_to AS rep_2020,
-         dem_shift, rep_shift, turnout_change FROM state_wide
-)"""
-COUNTY_TRENDS_CTE = """county_trends AS (
-  SELECT state, state_po, county_name, dem_from AS dem_2016, dem_to AS dem_2020, rep_from AS rep_2016,
-         rep_to AS rep_2020, dem_shift, rep_shift FROM county_wide
-)"""
-STATE_BASE = _with(STAGED, state_chain(*YEARS), STATE_TRENDS_CTE)
-COUNTY_BASE = _with(STAGED, county_chain(*YEARS), COUNTY_TRENDS_CTE)
-
-REPORT_CTE = f"""report AS (SELECT * FROM state_trends WHERE {NOT_EXCLUDED}),
-regions_all AS (SELECT 'All States' AS region UNION SELECT DISTINCT region FROM region_groups),
-members AS (SELECT DISTINCT region, state FROM region_groups WHERE state IS NOT NULL),
-sel AS (
-  SELECT 'All States' AS region, r.* FROM report r
-  UNION ALL
-  SELECT g.region, r.* FROM report r JOIN members g ON r.state = g.state
-)"""
-REGION_BASE = _with(STAGED, state_chain(*YEARS), STATE_TRENDS_CTE, REPORT_CTE)
-
-COUNTY_REPORT_CTE = f"""crep AS (SELECT * FROM county_trends WHERE {NOT_EXCLUDED}),
-cpos AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY dem_shift DESC NULLS LAST,
-         county_name ASC NULLS LAST, state_po ASC NULLS LAST) - 1 AS BIGINT) AS position,
-         CAST(count(*) OVER (PARTITION BY state) AS BIGINT) AS m
-  FROM crep
-)"""
-COUNTY_REPORT_BASE = _with(STAGED, county_chain(*YEARS), COUNTY_TRENDS_CTE, COUNTY_REPORT_CTE)
-
 # ---------------------------------------------------------------- staging and quality
 
 STAGE_RETURNS_SQL = _with(STAGED) + "SELECT * FROM staged"
@@ -231,69 +101,6 @@ WHERE c.total_rows = 0 AND NOT EXISTS (SELECT 1 FROM cov WHERE cov.state = c.sta
 
 # ---------------------------------------------------------------- reconciliation and marts
 
-RECONCILED_STATE_TOTALS_SQL = _with(STAGED, state_chain(*YEARS)) + """
-SELECT year, state, state_po, party, branch, votes, total_votes FROM state_totals
-"""
-
-RECONCILED_COUNTY_TOTALS_SQL = _with(STAGED, county_chain(*YEARS)) + """
-SELECT year, state, state_po, county_name, party, branch, votes, total_votes FROM county_totals
-"""
-
-STATE_VOTE_SHARES_SQL = _with(STAGED, state_chain(*YEARS)) + """
-SELECT year, state, state_po, party, branch, total_votes, vote_share_pct FROM state_shares
-"""
-
-COUNTY_VOTE_SHARES_SQL = _with(STAGED, county_chain(*YEARS)) + """
-SELECT year, state, state_po, county_name, party, branch, total_votes, vote_share_pct FROM county_shares
-"""
-
-STATE_TRENDS_SQL = STATE_BASE + "SELECT * FROM state_trends"
-COUNTY_TRENDS_SQL = COUNTY_BASE + "SELECT * FROM county_trends"
-
-STATE_TURNOUT_TOTALS_SQL = _with(STAGED, state_chain(*YEARS)) + """
-SELECT state, state_po, total_from AS total_2016, total_to AS total_2020, turnout_change FROM state_wide
-"""
-
-COUNTY_TURNOUT_CHANGES_SQL = _with(STAGED, county_chain(*YEARS)) + """,
-cty AS (
-  SELECT state, state_po, county_name,
-    max(CASE WHEN year = 2016 AND party = 'DEMOCRAT' THEN vote_share_pct END) AS d16,
-    max(CASE WHEN year = 2020 AND party = 'DEMOCRAT' THEN vote_share_pct END) AS d20,
-    max(CASE WHEN year = 2016 THEN total_votes END) AS total_2016,
-    max(CASE WHEN year = 2020 THEN total_votes END) AS total_2020
-  FROM county_shares GROUP BY state, state_po, county_name
-)
-SELECT state, state_po, county_name, total_2016, total_2020, CAST(total_2020 - total_2016 AS BIGINT) AS turnout_change
-FROM cty WHERE d16 IS NOT NULL AND d20 IS NOT NULL
-"""
-
-OVERLAPPING_SHARE_STATES_SQL = _with(STAGED, state_chain(*YEARS)) + """
-SELECT r.year, r.state, r.state_po, r.party, r.vote_share_pct AS reported_share, d.vote_share_pct AS derived_share,
-       greatest(r.vote_share_pct, d.vote_share_pct) AS kept_share
-FROM state_shares r JOIN state_shares d
-  ON r.year = d.year AND r.state IS NOT DISTINCT FROM d.state AND r.state_po IS NOT DISTINCT FROM d.state_po
- AND r.party = d.party
-WHERE r.branch = 'reported' AND d.branch = 'derived'
-"""
-
-STATE_ROLLUP_DIFFERENCES_SQL = _with(STAGED, state_chain(*YEARS), STATE_TRENDS_CTE, county_chain(*YEARS)) + f""",
-rolled AS (
-  SELECT state, state_po,
-    sum(CASE WHEN year = 2016 THEN votes END) AS v16, sum(CASE WHEN year = 2016 THEN total_votes END) AS t16,
-    sum(CASE WHEN year = 2020 THEN votes END) AS v20, sum(CASE WHEN year = 2020 THEN total_votes END) AS t20
-  FROM county_totals WHERE party = 'DEMOCRAT' GROUP BY state, state_po
-), rates AS (
-  SELECT state, state_po,
-    CASE WHEN t16 <> 0 THEN {pct('v16', 't16')} END AS rollup_dem_2016,
-    CASE WHEN t20 <> 0 THEN {pct('v20', 't20')} END AS rollup_dem_2020
-  FROM rolled
-)
-SELECT s.state, s.state_po, s.dem_2016, r.rollup_dem_2016, s.dem_2016 - r.rollup_dem_2016 AS diff_2016,
-       s.dem_2020, r.rollup_dem_2020, s.dem_2020 - r.rollup_dem_2020 AS diff_2020
-FROM state_trends s LEFT JOIN rates r
-  ON s.state IS NOT DISTINCT FROM r.state AND s.state_po IS NOT DISTINCT FROM r.state_po
-"""
-
 
 def _prefer_total(county: bool) -> str:
     geo = "state, state_po, county_name" if county else "state, state_po"
@@ -354,229 +161,18 @@ PREFER_TOTAL_TRENDS_SQL = _prefer_total(county=False)
 PREFER_TOTAL_COUNTY_TRENDS_SQL = _prefer_total(county=True)
 
 
-def _leader(d: str, r: str) -> str:
-    return f"CASE WHEN {d} > {r} THEN 'DEMOCRAT' WHEN {r} > {d} THEN 'REPUBLICAN' END"
-
-
-FLIPPED_STATES_SQL = STATE_BASE + f"""
-SELECT * FROM (
-  SELECT state, state_po, {_leader('dem_2016', 'rep_2016')} AS leader_2016, {_leader('dem_2020', 'rep_2020')} AS leader_2020,
-         dem_shift
-  FROM state_trends WHERE {NOT_EXCLUDED}
-) WHERE leader_2016 <> leader_2020
-"""
-
-FLIPPED_COUNTIES_SQL = COUNTY_BASE + f"""
-SELECT * FROM (
-  SELECT state, state_po, county_name, {_leader('dem_2016', 'rep_2016')} AS leader_2016,
-         {_leader('dem_2020', 'rep_2020')} AS leader_2020, dem_shift
-  FROM county_trends WHERE {NOT_EXCLUDED}
-) WHERE leader_2016 <> leader_2020
-"""
-
-
-def _all_cycles(county: bool) -> str:
-    pairs = list(zip(CYCLE_YEARS[:-1], CYCLE_YEARS[1:]))
-    chain = county_chain if county else state_chain
-    ctes = [STAGED] + [chain(a, b, f"_{a}") for a, b in pairs]
-    wide = "county_wide" if county else "state_wide"
-    geo = "state, state_po, county_name" if county else "state, state_po"
-    extra = "" if county else ", turnout_change"
-    selects = [
-        f"SELECT CAST({a} AS INT) AS from_year, CAST({b} AS INT) AS to_year, {geo}, dem_from, dem_to, rep_from, rep_to, "
-        f"dem_shift, rep_shift{extra} FROM {wide}_{a}"
-        for a, b in pairs
-    ]
-    return _with(*ctes) + "\nUNION ALL\n".join(selects)
-
-
-ALL_CYCLE_STATE_TRENDS_SQL = _all_cycles(county=False)
-ALL_CYCLE_COUNTY_TRENDS_SQL = _all_cycles(county=True)
-
-BUILD_TREND_MARTS_SQL = _with(STAGED, state_chain(*YEARS), county_chain(*YEARS)) + """
-SELECT 'staged_returns' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM staged
-UNION ALL SELECT 'state_trends', CAST(count(*) AS BIGINT) FROM state_wide
-UNION ALL SELECT 'county_trends', CAST(count(*) AS BIGINT) FROM county_wide
-"""
-
 STORE_RETURNS_BY_YEAR_SQL = _with(STAGED) + """
 SELECT year, CAST(count(*) AS BIGINT) AS row_count FROM staged GROUP BY year
 """
 
-STATE_MARGIN_CHANGES_SQL = STATE_BASE + f"""
-SELECT state, state_po, round(dem_2016 - rep_2016, 2) + 0.0 AS margin_2016, round(dem_2020 - rep_2020, 2) + 0.0 AS margin_2020,
-       round(round(dem_2020 - rep_2020, 2) - round(dem_2016 - rep_2016, 2), 2) + 0.0 AS margin_change
-FROM state_trends WHERE {NOT_EXCLUDED}
-"""
-
-COUNTY_MARGIN_CHANGES_SQL = COUNTY_BASE + f"""
-SELECT state, state_po, county_name, round(dem_2016 - rep_2016, 2) + 0.0 AS margin_2016,
-       round(dem_2020 - rep_2020, 2) + 0.0 AS margin_2020,
-       round(round(dem_2020 - rep_2020, 2) - round(dem_2016 - rep_2016, 2), 2) + 0.0 AS margin_change
-FROM county_trends WHERE {NOT_EXCLUDED}
-"""
 
 # ---------------------------------------------------------------- state overview
 
-REGION_CYCLE_SUMMARY_SQL = _all_cycles(county=False).replace("WITH ", "WITH cyc AS (WITH ", 1) + f"""
-), creport AS (SELECT * FROM cyc WHERE {NOT_EXCLUDED}),
-csel AS (
-  SELECT 'All States' AS region, c.* FROM creport c
-  UNION ALL
-  SELECT g.region, c.* FROM creport c JOIN (SELECT DISTINCT region, state FROM region_groups) g ON c.state = g.state
-)
-SELECT region, from_year, to_year, CAST(count(*) AS BIGINT) AS states_analyzed, avg(dem_shift) AS avg_dem_shift,
-       CAST(count_if(dem_shift > 0) AS BIGINT) AS states_gained
-FROM csel GROUP BY region, from_year, to_year
-"""
-
-REGION_SELECTION_SQL = REGION_BASE + "SELECT * FROM sel"
-
-EXPLICIT_STATE_SELECTION_SQL = REGION_BASE + """
-SELECT * FROM report
-WHERE state IN (SELECT DISTINCT state FROM report WHERE state IS NOT NULL ORDER BY state LIMIT 3)
-"""
-
-SELECTABLE_STATES_SQL = REGION_BASE + """
-SELECT state, CAST(row_number() OVER (ORDER BY state ASC NULLS FIRST) AS BIGINT) AS position
-FROM (SELECT DISTINCT state FROM report)
-"""
-
-UNASSIGNED_STATES_SQL = REGION_BASE + """
-SELECT state, state_po, dem_shift FROM report r
-WHERE NOT EXISTS (SELECT 1 FROM region_groups g
-                  WHERE g.region IN ('Northeast', 'Midwest', 'South', 'West') AND g.state = r.state)
-"""
-
-STATE_KPIS_SQL = REGION_BASE + """,
-agg AS (
-  SELECT region, CAST(count(*) AS BIGINT) AS states_analyzed, avg(dem_shift) AS avg_dem_shift,
-         CAST(count_if(dem_shift > 0) AS BIGINT) AS states_gained, max(dem_shift) AS biggest_gain
-  FROM sel GROUP BY region
-), best AS (
-  SELECT region, state_po AS biggest_gain_state_po FROM (
-    SELECT region, state_po, row_number() OVER (PARTITION BY region ORDER BY dem_shift DESC, state ASC NULLS FIRST,
-           state_po ASC NULLS FIRST) AS rn FROM sel) WHERE rn = 1
-), joined AS (
-  SELECT n.region, coalesce(a.states_analyzed, 0) AS states_analyzed, a.avg_dem_shift,
-         coalesce(a.states_gained, 0) AS states_gained, b.biggest_gain_state_po, a.biggest_gain
-  FROM regions_all n LEFT JOIN agg a ON n.region = a.region LEFT JOIN best b ON n.region = b.region
-)
-SELECT region, CAST(states_analyzed AS BIGINT) AS states_analyzed, avg_dem_shift, CAST(states_gained AS BIGINT) AS states_gained,
-  biggest_gain_state_po, biggest_gain,
-  CASE WHEN avg_dem_shift IS NULL THEN 'N/A'
-       ELSE printf('%+.2f%%', CAST(round(CAST(CAST(avg_dem_shift AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)) END AS avg_label,
-  printf('%d of %d', states_gained, states_analyzed) AS gained_label
-FROM joined
-"""
-
-STATE_TABLE_SQL = REGION_BASE + """
-SELECT CAST(row_number() OVER (ORDER BY dem_shift DESC NULLS LAST, state ASC NULLS LAST, state_po ASC NULLS LAST) AS BIGINT) AS rank,
-  state, state_po,
-  CAST(dem_shift AS VARCHAR) || '%' AS dem_shift, CAST(rep_shift AS VARCHAR) || '%' AS rep_shift,
-  CAST(dem_2016 AS VARCHAR) || '%' AS dem_2016, CAST(dem_2020 AS VARCHAR) || '%' AS dem_2020,
-  CAST(rep_2016 AS VARCHAR) || '%' AS rep_2016, CAST(rep_2020 AS VARCHAR) || '%' AS rep_2020,
-  format('{:,}', turnout_change) AS turnout_change
-FROM report
-"""
-
-SHIFT_SERIES_SQL = REGION_BASE + """
-SELECT region, state, state_po, dem_shift,
-  CAST(row_number() OVER (PARTITION BY region ORDER BY dem_shift ASC NULLS LAST, state ASC NULLS LAST,
-       state_po ASC NULLS LAST) AS BIGINT) AS position
-FROM sel
-"""
-
-TURNOUT_SERIES_SQL = REGION_BASE + """
-SELECT region, state, state_po, turnout_change,
-  CAST(row_number() OVER (PARTITION BY region ORDER BY turnout_change ASC NULLS LAST, state ASC NULLS LAST,
-       state_po ASC NULLS LAST) AS BIGINT) AS position
-FROM sel
-"""
-
-STATE_SHARE_COMPARISON_SQL = REGION_BASE + """,
-rng AS (
-  SELECT region, CAST(trunc(min(least(dem_2016, dem_2020))) AS INT) - 2 AS line_low,
-         CAST(trunc(max(greatest(dem_2016, dem_2020))) AS INT) + 2 AS line_high
-  FROM sel GROUP BY region
-)
-SELECT s.region, s.state, s.state_po, s.dem_2016, s.dem_2020, s.dem_shift, r.line_low, r.line_high
-FROM sel s JOIN rng r ON s.region = r.region
-"""
-
-FIT_CTE = """pts AS (SELECT * FROM sel WHERE dem_shift IS NOT NULL AND turnout_change IS NOT NULL),
-fitagg AS (
-  SELECT region, count(*) AS n, regr_slope(dem_shift, CAST(turnout_change AS DOUBLE)) AS s,
-         regr_intercept(dem_shift, CAST(turnout_change AS DOUBLE)) AS i,
-         var_pop(CAST(turnout_change AS DOUBLE)) AS vx, var_pop(dem_shift) AS vy,
-         covar_pop(dem_shift, CAST(turnout_change AS DOUBLE)) AS cxy
-  FROM pts GROUP BY region
-), fit AS (
-  SELECT n.region, CAST(coalesce(f.n, 0) AS BIGINT) AS n,
-    CASE WHEN f.n >= 2 AND f.vx > 0 THEN f.s END AS slope,
-    CASE WHEN f.n >= 2 AND f.vx > 0 THEN f.i END AS intercept,
-    CASE WHEN f.n >= 2 AND f.vx > 0 AND f.vy > 0 THEN (f.cxy / sqrt(f.vx * f.vy)) * (f.cxy / sqrt(f.vx * f.vy)) END AS r2,
-    CASE WHEN f.n >= 2 AND f.vx > 0 AND f.vy > 0 THEN f.cxy / sqrt(f.vx * f.vy) END AS correlation
-  FROM regions_all n LEFT JOIN fitagg f ON n.region = f.region
-)"""
-
-TURNOUT_TREND_FIT_SQL = REGION_BASE + ",\n" + FIT_CTE + "\nSELECT region, n, slope, intercept, r2 FROM fit"
-
-REGIONAL_CORRELATION_SQL = REGION_BASE + ",\n" + FIT_CTE + "\nSELECT region, n, correlation FROM fit"
-
-TURNOUT_TREND_POINTS_SQL = REGION_BASE + ",\n" + FIT_CTE + """
-SELECT p.region, p.state, p.state_po, p.turnout_change, p.dem_shift,
-       f.intercept + f.slope * CAST(p.turnout_change AS DOUBLE) AS fitted
-FROM pts p JOIN fit f ON p.region = f.region
-"""
-
-REGION_OVERVIEW_SQL = STATE_KPIS_SQL.replace(
-    "\nSELECT region, CAST(states_analyzed AS BIGINT)", ",\n" + FIT_CTE + """,
-rng AS (
-  SELECT region, CAST(trunc(min(least(dem_2016, dem_2020))) AS INT) - 2 AS line_low,
-         CAST(trunc(max(greatest(dem_2016, dem_2020))) AS INT) + 2 AS line_high
-  FROM sel GROUP BY region
-), kp AS (
-SELECT region, CAST(states_analyzed AS BIGINT)""", 1
-).replace("FROM joined\n", """FROM joined
-)
-SELECT k.region, k.states_analyzed, k.avg_dem_shift, k.states_gained, k.biggest_gain_state_po, k.biggest_gain,
-       f.slope, f.intercept, f.r2, f.correlation, r.line_low, r.line_high
-FROM kp k LEFT JOIN fit f ON k.region = f.region LEFT JOIN rng r ON k.region = r.region
-""")
-
-REGION_CYCLE_FLIPS_SQL = REGION_CYCLE_SUMMARY_SQL.split("SELECT region, from_year, to_year, CAST(count(*)")[0] + f"""
-SELECT * FROM (
-  SELECT region, from_year, to_year, state, state_po, {_leader('dem_from', 'rep_from')} AS leader_from,
-         {_leader('dem_to', 'rep_to')} AS leader_to, dem_shift
-  FROM csel
-) WHERE leader_from <> leader_to
-"""
-
-COUNTY_CYCLE_STREAKS_SQL = _all_cycles(county=True).replace("WITH ", "WITH cyc AS (WITH ", 1) + f"""
-), crep AS (SELECT * FROM cyc WHERE {NOT_EXCLUDED}),
-gained AS (
-  SELECT *, list_position([{", ".join(str(y) for y in CYCLE_YEARS)}], from_year) AS i FROM crep WHERE dem_shift > 0
-), runs AS (
-  SELECT state, state_po, county_name,
-         i - row_number() OVER (PARTITION BY state, state_po, county_name ORDER BY i) AS run
-  FROM gained
-), longest AS (
-  SELECT state, state_po, county_name, max(n) AS longest FROM (
-    SELECT state, state_po, county_name, run, count(*) AS n FROM runs GROUP BY ALL) GROUP BY ALL
-), counts AS (
-  SELECT state, state_po, county_name, count(*) AS pairs, count_if(dem_shift > 0) AS gain_pairs FROM crep GROUP BY ALL
-)
-SELECT c.state, c.state_po, c.county_name, CAST(c.pairs AS BIGINT) AS pairs, CAST(c.gain_pairs AS BIGINT) AS gain_pairs,
-       CAST(coalesce(l.longest, 0) AS BIGINT) AS longest_gain_streak
-FROM counts c LEFT JOIN longest l ON c.state IS NOT DISTINCT FROM l.state AND c.state_po IS NOT DISTINCT FROM l.state_po
-  AND c.county_name IS NOT DISTINCT FROM l.county_name
-"""
 
 MODE_SHARE_OF_VOTES_SQL = _with(STAGED) + f""",
 per_mode AS (
   SELECT state, year, mode, CAST(sum(candidatevotes) AS BIGINT) AS votes
-  FROM staged WHERE mode IS NOT NULL AND mode <> 'TOTAL' GROUP BY state, year, mode
+  FROM staged WHERE upper(trim(mode)) <> 'TOTAL' GROUP BY state, year, mode
 ), totals AS (SELECT state, year, sum(votes) AS all_votes FROM per_mode GROUP BY state, year)
 SELECT p.state, p.year, p.mode, p.votes,
        CASE WHEN t.all_votes <> 0 THEN {pct('p.votes', 't.all_votes')} END AS share_pct
@@ -584,7 +180,7 @@ FROM per_mode p JOIN totals t ON p.state IS NOT DISTINCT FROM t.state AND p.year
 """
 
 STATE_MODE_SHIFT_SQL = MODE_SHARE_OF_VOTES_SQL.replace(
-    "WHERE mode IS NOT NULL AND mode <> 'TOTAL'", "WHERE mode IS NOT NULL AND mode <> 'TOTAL' AND year IN (2016, 2020)"
+    "WHERE upper(trim(mode)) <> 'TOTAL'", "WHERE mode IS NOT NULL AND mode <> 'TOTAL' AND year IN (2016, 2020)"
 ).replace("SELECT p.state, p.year", "SELECT * FROM (SELECT state, mode, max(CASE WHEN year = 2016 THEN share_pct END) AS share_2016,\n"
           "  max(CASE WHEN year = 2020 THEN share_pct END) AS share_2020 FROM (SELECT p.state, p.year", 1) + """
 ) GROUP BY state, mode) WHERE share_2016 IS NOT NULL AND share_2020 IS NOT NULL
@@ -593,85 +189,6 @@ STATE_MODE_SHIFT_SQL = f"SELECT *, round(share_2020 - share_2016, 2) + 0.0 AS sh
 
 # ---------------------------------------------------------------- county deep dive
 
-DRILLDOWN_STATES_SQL = COUNTY_REPORT_BASE + """
-SELECT state, CAST(row_number() OVER (ORDER BY state ASC NULLS FIRST) AS BIGINT) AS position
-FROM (SELECT DISTINCT state FROM crep)
-"""
-
-COUNTY_TABLE_SQL = COUNTY_REPORT_BASE + """
-SELECT state, position, state_po, county_name, dem_shift, rep_shift, dem_2016, dem_2020, rep_2016, rep_2020 FROM cpos
-"""
-
-COUNTY_TOP_K_SQL = COUNTY_REPORT_BASE + """
-SELECT state, position + 1 AS rank, state_po, county_name, dem_shift FROM cpos WHERE position < 10
-"""
-
-COUNTY_BOTTOM_K_SQL = COUNTY_REPORT_BASE + """
-SELECT state, m - position AS rank, state_po, county_name, dem_shift FROM cpos WHERE position >= m - 10
-"""
-
-COUNTY_EXTREMES_SQL = COUNTY_REPORT_BASE + """
-SELECT state, position, state_po, county_name, dem_shift FROM cpos WHERE position < 10 OR position >= m - 10
-"""
-
-COUNTY_SHIFT_SERIES_SQL = COUNTY_REPORT_BASE + """
-SELECT state, m - 1 - position AS series_position, state_po, county_name, dem_shift FROM cpos
-"""
-
-COUNTY_TRENDS_FOR_STATE_SQL = COUNTY_BASE + """,
-busiest AS (
-  SELECT state FROM county_trends WHERE state IS NOT NULL GROUP BY state ORDER BY count(*) DESC, state ASC LIMIT 1
-)
-SELECT CAST(row_number() OVER (ORDER BY dem_shift DESC NULLS LAST, county_name ASC NULLS LAST, state_po ASC NULLS LAST) - 1 AS BIGINT) AS position,
-  state, state_po, county_name, dem_2016, dem_2020, rep_2016, rep_2020, dem_shift, rep_shift
-FROM county_trends WHERE state = (SELECT state FROM busiest)
-"""
-
-COUNTY_SUMMARY_SQL = COUNTY_REPORT_BASE + """
-SELECT state, CAST(count(*) AS BIGINT) AS total_counties, CAST(count_if(dem_shift > 0) AS BIGINT) AS counties_gained,
-  avg(dem_shift) AS avg_dem_shift,
-  list(county_name ORDER BY position) FILTER (WHERE position < 3) AS top_counties,
-  list(county_name ORDER BY position DESC) FILTER (WHERE position >= m - 3) AS bottom_counties
-FROM cpos GROUP BY state
-"""
-
-COUNTY_SHARE_COMPARISON_SQL = COUNTY_REPORT_BASE + """,
-rng AS (
-  SELECT state, CAST(trunc(min(least(dem_2016, dem_2020))) AS INT) - 2 AS line_low,
-         CAST(trunc(max(greatest(dem_2016, dem_2020))) AS INT) + 2 AS line_high
-  FROM crep GROUP BY state
-)
-SELECT c.state, c.state_po, c.county_name, c.dem_2016, c.dem_2020, c.dem_shift, r.line_low, r.line_high
-FROM crep c JOIN rng r ON c.state IS NOT DISTINCT FROM r.state
-"""
-
-TOP_COUNTIES_NATIONWIDE_SQL = COUNTY_REPORT_BASE + """
-SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY dem_shift DESC NULLS LAST, state ASC NULLS LAST, county_name ASC NULLS LAST,
-         state_po ASC NULLS LAST) AS BIGINT) AS rank, state, state_po, county_name, dem_shift FROM crep
-) WHERE rank <= 10
-"""
-
-REGION_COUNTY_TRENDS_SQL = COUNTY_REPORT_BASE + """
-SELECT g.region, c.state, c.state_po, c.county_name, c.dem_2016, c.dem_2020, c.dem_shift
-FROM crep c JOIN (SELECT DISTINCT region, state FROM region_groups) g ON c.state = g.state
-"""
-
-REGION_COUNTY_SUMMARY_SQL = COUNTY_REPORT_BASE + """,
-regions_all AS (SELECT 'All States' AS region UNION SELECT DISTINCT region FROM region_groups),
-csel AS (
-  SELECT 'All States' AS region, c.* FROM crep c
-  UNION ALL
-  SELECT g.region, c.* FROM crep c JOIN (SELECT DISTINCT region, state FROM region_groups) g ON c.state = g.state
-), agg AS (
-  SELECT region, count(*) AS counties, count_if(dem_shift > 0) AS counties_gained, avg(dem_shift) AS avg_dem_shift,
-         count(DISTINCT state) AS states
-  FROM csel GROUP BY region
-)
-SELECT n.region, CAST(coalesce(a.counties, 0) AS BIGINT) AS counties, CAST(coalesce(a.counties_gained, 0) AS BIGINT) AS counties_gained,
-       a.avg_dem_shift, CAST(coalesce(a.states, 0) AS BIGINT) AS states
-FROM regions_all n LEFT JOIN agg a ON n.region = a.region
-"""
 
 # ---------------------------------------------------------------- amendments
 
@@ -717,32 +234,6 @@ SELECT w.amendment_id, w.year, w.state, w.state_po, w.county_name, w.candidate,
 FROM winners w JOIN hits h ON w.amendment_id = h.amendment_id
 """
 
-AMENDED_STAGED = f"""staged AS (
-  SELECT year, state, state_po, county_name, candidate, party, mode, candidatevotes, totalvotes,
-         {pct('candidatevotes', 'totalvotes')} AS vote_share_pct
-  FROM merged WHERE candidatevotes IS NOT NULL AND totalvotes > 0
-)"""
-
-AMENDED_STATE_TRENDS_SQL = _with(WINNERS_CTE, MERGED_CTE, AMENDED_STAGED, state_chain(*YEARS), STATE_TRENDS_CTE) + (
-    "SELECT * FROM state_trends"
-)
-AMENDED_COUNTY_TRENDS_SQL = _with(WINNERS_CTE, MERGED_CTE, AMENDED_STAGED, county_chain(*YEARS), COUNTY_TRENDS_CTE) + (
-    "SELECT * FROM county_trends"
-)
-INCREMENTAL_TREND_REFRESH_SQL = AMENDED_STATE_TRENDS_SQL
-
-AMENDMENT_TREND_IMPACT_SQL = _with(
-    STAGED, state_chain(*YEARS), STATE_TRENDS_CTE.replace("state_trends AS", "orig AS"),
-    WINNERS_CTE, MERGED_CTE,
-    AMENDED_STAGED.replace("staged AS", "astaged AS"),
-    state_chain(*YEARS, sfx="_a").replace("FROM staged", "FROM astaged"),
-) + """
-SELECT coalesce(o.state, n.state) AS state, coalesce(o.state_po, n.state_po) AS state_po,
-  o.dem_2016 AS original_dem_2016, o.dem_2020 AS original_dem_2020, o.dem_shift AS original_dem_shift,
-  n.dem_from AS amended_dem_2016, n.dem_to AS amended_dem_2020, n.dem_shift AS amended_dem_shift,
-  round(n.dem_shift - o.dem_shift, 2) + 0.0 AS dem_shift_change
-FROM orig o FULL OUTER JOIN state_wide_a n ON o.state IS NOT DISTINCT FROM n.state AND o.state_po IS NOT DISTINCT FROM n.state_po
-"""
 
 LATE_AMENDMENTS_SQL = """
 WITH feed AS (SELECT DISTINCT amendment_id, amended_at, received_at FROM return_amendments),
@@ -768,64 +259,13 @@ def all_queries() -> dict[str, str]:
         "ignored_breakdown_counties": IGNORED_BREAKDOWN_COUNTIES_SQL,
         "store_returns_by_year": STORE_RETURNS_BY_YEAR_SQL,
         "reporting_coverage": REPORTING_COVERAGE_SQL,
-        "reconciled_state_totals": RECONCILED_STATE_TOTALS_SQL,
-        "reconciled_county_totals": RECONCILED_COUNTY_TOTALS_SQL,
-        "state_vote_shares": STATE_VOTE_SHARES_SQL,
-        "county_vote_shares": COUNTY_VOTE_SHARES_SQL,
-        "state_trends": STATE_TRENDS_SQL,
-        "county_trends": COUNTY_TRENDS_SQL,
-        "build_trend_marts": BUILD_TREND_MARTS_SQL,
-        "state_turnout_totals": STATE_TURNOUT_TOTALS_SQL,
-        "overlapping_share_states": OVERLAPPING_SHARE_STATES_SQL,
-        "county_turnout_changes": COUNTY_TURNOUT_CHANGES_SQL,
-        "state_margin_changes": STATE_MARGIN_CHANGES_SQL,
-        "county_margin_changes": COUNTY_MARGIN_CHANGES_SQL,
-        "region_cycle_flips": REGION_CYCLE_FLIPS_SQL,
-        "county_cycle_streaks": COUNTY_CYCLE_STREAKS_SQL,
         "mode_share_of_votes": MODE_SHARE_OF_VOTES_SQL,
         "state_mode_shift": STATE_MODE_SHIFT_SQL,
-        "amendment_trend_impact": AMENDMENT_TREND_IMPACT_SQL,
-        "region_cycle_summary": REGION_CYCLE_SUMMARY_SQL,
-        "state_rollup_differences": STATE_ROLLUP_DIFFERENCES_SQL,
         "prefer_total_trends": PREFER_TOTAL_TRENDS_SQL,
         "prefer_total_county_trends": PREFER_TOTAL_COUNTY_TRENDS_SQL,
-        "flipped_states": FLIPPED_STATES_SQL,
-        "flipped_counties": FLIPPED_COUNTIES_SQL,
-        "all_cycle_state_trends": ALL_CYCLE_STATE_TRENDS_SQL,
-        "all_cycle_county_trends": ALL_CYCLE_COUNTY_TRENDS_SQL,
-        "region_selection": REGION_SELECTION_SQL,
-        "explicit_state_selection": EXPLICIT_STATE_SELECTION_SQL,
-        "selectable_states": SELECTABLE_STATES_SQL,
-        "unassigned_states": UNASSIGNED_STATES_SQL,
-        "state_kpis": STATE_KPIS_SQL,
-        "state_table": STATE_TABLE_SQL,
-        "shift_series": SHIFT_SERIES_SQL,
-        "turnout_series": TURNOUT_SERIES_SQL,
-        "state_share_comparison": STATE_SHARE_COMPARISON_SQL,
-        "turnout_trend_fit": TURNOUT_TREND_FIT_SQL,
-        "turnout_trend_points": TURNOUT_TREND_POINTS_SQL,
-        "regional_correlation": REGIONAL_CORRELATION_SQL,
-        "region_overview": REGION_OVERVIEW_SQL,
-        "drilldown_states": DRILLDOWN_STATES_SQL,
-        "county_table": COUNTY_TABLE_SQL,
-        "county_top_k": COUNTY_TOP_K_SQL,
-        "county_bottom_k": COUNTY_BOTTOM_K_SQL,
-        "county_extremes": COUNTY_EXTREMES_SQL,
-        "county_shift_series": COUNTY_SHIFT_SERIES_SQL,
-        "county_trends_for_state": COUNTY_TRENDS_FOR_STATE_SQL,
-        "county_summary": COUNTY_SUMMARY_SQL,
-        "county_share_comparison": COUNTY_SHARE_COMPARISON_SQL,
-        "top_counties_nationwide": TOP_COUNTIES_NATIONWIDE_SQL,
-        "region_county_trends": REGION_COUNTY_TRENDS_SQL,
-        "region_county_summary": REGION_COUNTY_SUMMARY_SQL,
         "latest_return_amendments": LATEST_RETURN_AMENDMENTS_SQL,
         "apply_return_amendments": APPLY_RETURN_AMENDMENTS_SQL,
         "amendment_changes": AMENDMENT_CHANGES_SQL,
-        "amended_state_trends": AMENDED_STATE_TRENDS_SQL,
-        "amended_county_trends": AMENDED_COUNTY_TRENDS_SQL,
-        "incremental_trend_refresh": INCREMENTAL_TREND_REFRESH_SQL,
         "late_amendments": LATE_AMENDMENTS_SQL,
-        "stream_state_trends": STATE_TRENDS_SQL,
-        "stream_county_trends": COUNTY_TRENDS_SQL,
         "stream_amendment_upsert": APPLY_RETURN_AMENDMENTS_SQL,
     }

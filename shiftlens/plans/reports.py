@@ -83,14 +83,14 @@ def county_narrative(counties: DataFrame, spec: TrendSpec = DEFAULT_SPEC, n: int
     out = join_null_safe(stats, listed(R.county_order(), "_top"), ["state"], "left")
     out = join_null_safe(out, listed(R.reversed_county_order(), "_bottom"), ["state"], "left")
     text = F.format_string(
-        "%s: Democrats gained vote share in %d of %d counties between %d and %d, with an average shift of %s "
-        "across the state. The strongest gains came in %s. The smallest shifts occurred in %s.",
+        "%s, %d to %d. Mean county change in the Democratic share: %s; up in %d counties of %d. "
+        "Top of the list: %s. Bottom: %s.",
         F.coalesce(title_case("state"), F.lit("(unnamed)")),
-        F.col("counties_gained"),
-        F.col("total_counties"),
         F.lit(spec.from_year),
         F.lit(spec.to_year),
         signed_percent_label("avg_dem_shift"),
+        F.col("counties_gained"),
+        F.col("total_counties"),
         F.col("_top"),
         F.col("_bottom"),
     )

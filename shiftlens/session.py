@@ -1,4 +1,4 @@
-"""Where jobs keep what they write: the session catalog for named tables and
+"""Where jobs keep what they write: the session's warehouse for named tables and
 the cluster's shared checkpoint folder for stream progress and lineage cuts.
 
 The checkpoint folder is read from the session (``spark.checkpoint.dir``).
@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = warehouse_dir(spark) + "/_checkpoints"
+        if sc is not None and not sc.master.startswith("local") and root.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = root.rstrip("/")
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root + "/rdd")
@@ -41,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever stored progress or stored marts change meaning (a new
 # aggregation state, new rules), so old progress is never resumed by new code.
-STORAGE_FORMAT = "1"
+STORAGE_FORMAT = "2"
 
 
 def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -53,16 +55,41 @@ def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{digest}"
 
 
+def _versions(spark: SparkSession, name: str) -> list[int]:
+    """Complete versions of a stored table, oldest first."""
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.Path(f"{warehouse_dir(spark)}/{name}/version=*/_SUCCESS")
+    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found or [])
+
+
 def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the named catalog table with ``df`` and return the stored table.
+    """Replace the named table with ``df`` and return the stored table.
 
-    Overwrite, never append: running a job again gives the same table.
+    Each run writes a new version beside the earlier ones, in the warehouse
+    folder named for the table.  A reader takes the latest complete one, so a
+    run that stops half-way changes nothing, and ``df`` may derive from the table
+    itself.  Earlier versions are kept; remove them when nothing reads them.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    path = f"{warehouse_dir(spark)}/{name}/version={max(_versions(spark, name), default=0) + 1}"
+    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+        # A year's rows go to few files, and a large year to several.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer.parquet(path)
+    return stored_table(spark, name)
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The latest version of a stored table, also from an earlier session, or
+    None.  It is published as a temporary view under its name."""
+    versions = _versions(spark, name)
+    if not versions:
+        return None
+    stored = spark.read.parquet(f"{warehouse_dir(spark)}/{name}/version={versions[-1]}")
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

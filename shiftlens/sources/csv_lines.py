@@ -16,8 +16,8 @@ Parsing is done with Spark's own string functions, row by row in the JVM:
 A data line is malformed when its field count differs from its header's
 (an empty line has one field) or a non-NULL year or vote count is not an
 optional ``-`` followed by digits that fit the column's type.  Each data line
-joins its file's header on ``file_name``; the header table has one row per
-file, and Spark's size-based planning broadcasts it when it is small.
+joins a copy of its file's header; there are several, so that no task gets all
+lines of a large file.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftlens.session import cut_lineage
 from shiftlens.sources.tables import RETURN_COLUMNS
 
 # One CSV field after its separating comma: a quoted field that ends at a
 # comma or the end of the line, or a run of non-comma characters.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 QUOTED = r'^"(?s:(.*))"$'
 
 PARSED_COLUMNS = ["file_name", "line_no"] + [c for c, _ in RETURN_COLUMNS]
@@ -37,6 +38,10 @@ NUMERIC = {"year": "int", "candidatevotes": "bigint", "totalvotes": "bigint"}
 
 FIELD_COUNT = "FIELD_COUNT"
 BAD_NUMBER = "BAD_NUMBER"
+NO_HEADER = "NO_HEADER"
+
+# Copies of each header; a file's lines are joined in as many groups.
+HEADER_COPIES = 32
 
 
 def strip_cr(line: Column) -> Column:
@@ -60,26 +65,30 @@ def field_value(raw: Column) -> Column:
     return F.when(quoted, inner).when(raw == F.lit("NA"), F.lit(None).cast("string")).otherwise(raw)
 
 
-def parse_return_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_return_lines(lines: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split return-file lines into (parsed rows, quarantined lines).
 
     Parsed rows: file_name, line_no and the nine returns columns, typed.
-    Quarantined lines: file_name, line_no, line as stored, reason.
+    Quarantined lines: file_name, line_no, line as stored, reason; lines of a
+    file without a header are among them.  ``materialize`` parses the lines once
+    for both results.
     """
     cleaned = lines.select(
         "file_name", "line_no", "line", F.transform(split_fields(strip_cr(F.col("line"))), field_value).alias("_fields")
     )
-    headers = cleaned.where(F.col("line_no") == 1).select("file_name", F.col("_fields").alias("_header"))
-    data = cleaned.where(F.col("line_no") != 1).join(headers, "file_name", "inner")
+    group = F.pmod("line_no", F.lit(HEADER_COPIES)).alias("_group")
+    headers = cleaned.where(F.col("line_no") == 1).select(
+        "file_name", F.explode(F.sequence(F.lit(0), F.lit(HEADER_COPIES - 1))).alias("_group"), F.col("_fields").alias("_header"))
+    data = cleaned.where(F.col("line_no") != 1).select("*", group).join(headers, ["file_name", "_group"], "left")
 
     def pick(name: str) -> Column:
         idx = F.array_position(F.col("_header"), F.lit(name))
-        return F.when(idx > 0, F.element_at(F.col("_fields"), idx.cast("int")))
+        return F.when(idx > 0, F.try_element_at(F.col("_fields"), idx.cast("int")))
 
     texts = [pick(c).alias(f"_t_{c}") for c, _ in RETURN_COLUMNS]
     staged = data.select(
         "file_name", "line_no", "line",
-        (F.size("_fields") != F.size("_header")).alias("_bad_count"),
+        F.when(F.col("_header").isNull(), NO_HEADER).when(F.size("_fields") != F.size("_header"), FIELD_COUNT).alias("_fault"),
         *texts,
     )
     bad_number = F.lit(False)
@@ -87,9 +96,11 @@ def parse_return_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         txt = F.col(f"_t_{c}")
         ok = txt.rlike(r"\A-?[0-9]+\z") & txt.try_cast(t).isNotNull()
         bad_number = bad_number | (txt.isNotNull() & ~F.coalesce(ok, F.lit(False)))
-    staged = staged.withColumn("_bad_number", bad_number)
+    staged = staged.withColumn("_fault", F.coalesce("_fault", F.when(bad_number, BAD_NUMBER)))
+    if materialize:
+        staged = cut_lineage(staged)
 
-    parsed = staged.where(~F.col("_bad_count") & ~F.col("_bad_number")).select(
+    parsed = staged.where(F.col("_fault").isNull()).select(
         "file_name",
         "line_no",
         *[
@@ -97,10 +108,6 @@ def parse_return_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             for c, t in RETURN_COLUMNS
         ],
     )
-    quarantined = staged.where(F.col("_bad_count") | F.col("_bad_number")).select(
-        "file_name",
-        "line_no",
-        "line",
-        F.when(F.col("_bad_count"), F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_NUMBER)).alias("reason"),
-    )
+    quarantined = staged.where(F.col("_fault").isNotNull()).select(
+        "file_name", "line_no", "line", F.col("_fault").alias("reason"))
     return parsed, quarantined

@@ -35,7 +35,7 @@ def return_files_stream(
     lines = arriving_files(spark, source_dir, RETURN_LINE_COLUMNS, glob, max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed, bad = parse_return_lines(batch)
+        parsed, bad = parse_return_lines(batch, materialize=True)
         parsed.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
