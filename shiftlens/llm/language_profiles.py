@@ -25,7 +25,7 @@ PROFILE_SIZE = 600
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SPACE = 32
-_MERGE_AT = 4_000_000
+_MERGE_AT = 500_000
 
 
 def ngrams(text: str | None) -> np.ndarray:

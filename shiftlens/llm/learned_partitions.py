@@ -31,8 +31,8 @@ _STEPS = 300
 def exact_neighbours(queries: np.ndarray, vectors: np.ndarray, k: int, skip_self: bool = False) -> np.ndarray:
     """Places of the ``k`` nearest vectors of each query."""
     out = []
-    for at in range(0, len(queries), 1024):
-        part = queries[at : at + 1024]
+    for at in range(0, len(queries), 256):
+        part = queries[at : at + 256]
         away = (vectors**2).sum(axis=1) - 2 * part @ vectors.T
         if skip_self:
             away[np.arange(len(part)), at + np.arange(len(part))] = np.inf

@@ -1,6 +1,6 @@
 """Encode texts with a word-level tokenizer, each distinct word once.
 
-The tokenizer drops white space and never joins what it separates, so a text's
+The tokenizer ignores case, drops white space and never joins what it separates, so a text's
 ids are those of its words in turn.  Words recur far more often than new ones
 appear, so their ids are remembered, up to a fixed number of words.
 """
@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordEncoder:
@@ -26,6 +26,8 @@ class WordEncoder:
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
+        if text.isascii():
+            text = text.lower()  # as the tokenizer does; fewer distinct words
         words = text.replace("\n", " ").split(" ")
         known = self.known
         new = list({w for w in words if w not in known})
