@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from shiftlens.llm.words import run_hashes, word_hashes, word_spans
 
 WINDOW = 35
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 PART_SUFFIXES = 2_000_000
 _STEPS = (1, 2, 4)
 _BITS = 5

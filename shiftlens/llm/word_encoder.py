@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 
 class WordEncoder:
