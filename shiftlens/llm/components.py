@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from shiftlens.session import cut_lineage
 
+ROWS_A_TASK = 20_000
+
+
+def gather(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more tasks than ``rows`` rows are worth.
+
+    Steps over small tables would otherwise write a file for each pair of tasks,
+    most of them empty.  Large tables stay as they are.
+    """
+    return df.coalesce(max(1, -(-rows // ROWS_A_TASK)))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for the ends of ``links``.
@@ -20,19 +31,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = cut_lineage(links.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct())
+    size = links.count()
+    links = gather(links, size)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
         large = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        large = large.where("node <> to").distinct()
+        large = gather(gather(large.where("node <> to"), size).distinct(), size)
         least = large.groupBy("node").agg(F.min("to").alias("least"))
-        small = large.join(least, "node")
-        links = cut_lineage(
-            small.select(F.explode(F.array(
-                F.struct(F.col("to").alias("node"), F.col("least").alias("to")),
-                F.struct("node", F.col("least").alias("to")),
-            )).alias("x")).select("x.*").where("node <> to").distinct())
+        small = gather(large.join(least, "node"), size).select(F.explode(F.array(
+            F.struct(F.col("to").alias("node"), F.col("least").alias("to")),
+            F.struct("node", F.col("least").alias("to")),
+        )).alias("x")).select("x.*")
+        links = cut_lineage(gather(small.where("node <> to").distinct(), size))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if state == before:
             break

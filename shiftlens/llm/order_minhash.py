@@ -14,16 +14,16 @@ longer text's words that lie in the chain.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.llm.components import connected_components
+from shiftlens.llm.components import connected_components, gather
 from shiftlens.llm.words import mix, run_hashes, word_hashes, word_spans
 from shiftlens.llm.stored import write_aside
 from shiftlens.session import cut_lineage
@@ -32,8 +32,9 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 40
 MINIMA = 5
-#: Turns in which each sketch aligns one text with the others.
-TURNS = 3
+#: Turns that align one text of each sketch with the others go on while they link
+#: at least this share of the texts.
+WORTHWHILE_LINKS = 0.01
 #: Runs compared in one task when leftover texts are sifted.
 SHARE_RUNS = 1_000_000
 
@@ -272,8 +273,9 @@ def near_duplicates(
     Equal texts share a class, and so do texts joined by a chain of links.
     In each turn, every sketch aligns one of its texts with those of other
     classes, which soon joins large groups at a cost in proportion to their
-    size.  Texts that agree on a sketch, are still in different classes and share
-    enough with other classes are then all aligned, so no link is left out.
+    size.  When a turn adds few links, texts that agree on a sketch, are still in
+    different classes and share enough with other classes are all aligned, so no
+    link is left out.
     A null text is in a class of its own; a text without words only equals
     itself.
     """
@@ -288,19 +290,24 @@ def near_duplicates(
         texts.dropDuplicates(["id"]).join(members.select("id").distinct(), "id", "left_semi")
         .mapInPandas(_hashed, "id long, hashed binary"))
 
-    placed, links, found = members.withColumn("component", F.col("id")), None, None
-    for turn in range(TURNS + 1):
-        if turn < TURNS:
-            pairs = _with_one_each(placed, turn, similarity)
-        else:
+    n_texts, n_members = hashed.count(), members.count()
+    placed, found = members.withColumn("component", F.col("id")), None
+    turn, last = 0, False
+    while True:
+        if last:
             pairs = _between_components(cut_lineage(_still_open(placed, hashed, similarity)), similarity)
+        else:
+            pairs = _with_one_each(placed, turn, similarity)
         new = _linked(pairs, hashed, similarity)
-        if turn and new.isEmpty():
-            continue
-        links = links.unionByName(new) if links else new
-        found = connected_components(links)
-        placed = cut_lineage(members.join(found.withColumnRenamed("node", "id"), "id", "left")
-                             .withColumn("component", F.coalesce("component", "id")))
+        fresh = new.count()
+        if found is None or fresh:
+            stars = [found.select(F.col("node").alias("a"), F.col("component").alias("b"))] if found else []
+            found = connected_components(reduce(DataFrame.unionByName, stars, new))
+        if last:
+            break
+        placed = members.join(found.withColumnRenamed("node", "id"), "id", "left")
+        placed = cut_lineage(gather(placed.withColumn("component", F.coalesce("component", "id")), n_members))
+        turn, last = turn + 1, fresh < WORTHWHILE_LINKS * n_texts
 
     known = rows.select("doc_id", F.when(F.col("text").isNotNull(), F.col("id")).alias("node"))
     known = known.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
