@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftlens.functions.numeric import percent_share
 from shiftlens.operators.common import join_null_safe
 from shiftlens.session import cut_lineage
 
@@ -112,3 +113,19 @@ def late_amendments(amendments: DataFrame, lag: str = "1 day", blocks: int | Non
     return out.where(F.col("amended_at") < F.col("watermark")).select(
         "amendment_id", "amended_at", "received_at", "watermark"
     )
+
+
+def amendment_exposure(returns: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per year and county, how many return rows the amendments in force replace
+    or delete, and their share of all its rows.
+
+    Returns are counted by row key before the join, so repeated rows and large
+    counties cost no more than one row for each key and task.
+    """
+    counted = returns.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("n"))
+    hit = join_null_safe(counted, winners.select(*ROW_KEY, "action"), ROW_KEY, "left")
+    rows = lambda action: F.coalesce(F.sum(F.when(F.col("action") == action, F.col("n"))), F.lit(0).cast("bigint"))
+    per_county = hit.groupBy("year", "state", "county_name").agg(
+        F.sum("n").alias("return_rows"), rows(UPSERT).alias("replaced_rows"), rows(DELETE).alias("deleted_rows"))
+    return per_county.withColumn(
+        "exposure_pct", percent_share(F.col("replaced_rows") + F.col("deleted_rows"), "return_rows"))

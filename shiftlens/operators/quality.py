@@ -14,7 +14,7 @@ from shiftlens.functions.numeric import percent_share
 from shiftlens.operators.common import join_null_safe
 from shiftlens.operators.reconcile import coverage
 from shiftlens.operators.trends import pair_tallies
-from shiftlens.sources.tables import RAW_RETURN_COLUMNS
+from shiftlens.sources.tables import RAW_RETURN_COLUMNS, RETURN_COLUMNS
 from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
 
@@ -103,3 +103,25 @@ def ignored_breakdown_counties(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC
     not_flagged = only_modes.join(F.broadcast(flagged), only_modes["state"] == flagged["state"], "left_anti")
     out = join_null_safe(not_flagged, F.broadcast(state_total), ["year", "state"], "left")
     return out.select("year", "state", "county_name", "mode_rows", "state_has_total")
+
+
+def return_file_audit(parsed: DataFrame, malformed: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per return file, how many of its lines arrived in the returns.
+
+    A line matches when a return row has the same nine values, and is changed
+    when only the votes or the county total differ.  NULL matches NULL.
+    """
+    votes = ["candidatevotes", "totalvotes"]
+    key = [c for c, _ in RETURN_COLUMNS if c not in votes]
+    whole = returns.select(*key, *votes).distinct()
+    found = join_null_safe(parsed, whole.withColumn("same", F.lit(True)), [*key, *votes], "left")
+    found = join_null_safe(found, whole.select(*key).distinct().withColumn("known", F.lit(True)), key, "left")
+    kind = F.when(F.col("same"), "matched").when(F.col("known"), "changed").otherwise("missing")
+    kinds = (
+        found.select("file_name", kind.alias("kind"))
+        .unionByName(malformed.select("file_name", F.lit("malformed").alias("kind")))
+        .unionByName(lines.where("line_no = 1").select("file_name", F.lit("header").alias("kind")))
+    )
+    return kinds.groupBy("file_name").agg(
+        F.count_if(F.col("kind") != "header").alias("data_lines"),
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_lines") for k in ("matched", "changed", "missing", "malformed")])

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.numeric import truncate_to_int
 from shiftlens.functions.text import signed_percent_label
-from shiftlens.operators.common import join_null_safe
+from shiftlens.operators.common import join_null_safe, not_excluded
+from shiftlens.session import cut_lineage
+from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
 
 def _fill_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -149,3 +151,45 @@ def approx_distinct_counties(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     return staged.groupBy("state", "year").agg(
         F.approx_count_distinct("county_name", rsd).cast("bigint").alias("counties_est")
     )
+
+
+def outlier_shifts(county_rows: DataFrame, deviations: int = 2) -> DataFrame:
+    """Counties whose lead-party shift lies more than ``deviations`` population
+    standard deviations from the mean of their state's counties.
+
+    The comparison is made on whole hundredths, squared and multiplied out, so
+    that a county at exactly the limit is never listed.
+    """
+    rows = cut_lineage(county_rows.where("state is not null").withColumn(
+        "hundredths", F.round(F.col("dem_shift") * 100).cast("bigint")))
+    stats = rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hundredths").alias("total"),
+        F.sum(F.col("hundredths") * F.col("hundredths")).alias("squares"))
+    whole = lambda c: c.cast("decimal(18,0)")
+    stats = stats.withColumn(
+        "spread", whole(F.col("n")) * whole(F.col("squares")) - whole(F.col("total")) * whole(F.col("total")))
+    away = F.col("n") * F.col("hundredths") - F.col("total")
+    # One row for each state.
+    found = rows.join(F.broadcast(stats), "state").where(
+        whole(away) * whole(away) > F.lit(deviations**2) * F.col("spread"))
+    root = F.sqrt(F.col("spread").cast("double"))
+    return found.select(
+        "state", "state_po", "county_name", "dem_shift",
+        (F.col("total") / (F.col("n") * 100.0)).alias("mean_shift"),
+        (root / (F.col("n") * 100.0)).alias("stddev_shift"),
+        (away / root).alias("deviations"),
+    )
+
+
+def state_county_gaps(state_trends: DataFrame, county_trends: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each state's shift beside the plain mean of its counties' shifts.
+
+    A positive gap means that populous counties moved more towards the lead party.
+    """
+    geo = ["state", "state_po"]
+    counties = county_trends.groupBy(*geo).agg(
+        F.count(F.lit(1)).alias("counties"), F.count_if(F.col("dem_shift") > 0).alias("counties_gained"),
+        F.avg("dem_shift").alias("avg_county_shift"))
+    states = state_trends.where(F.col("state").isNotNull() & not_excluded(spec)).select(*geo, "dem_shift")
+    joined = _fill_counts(join_null_safe(states, counties, geo, "left"), ["counties", "counties_gained"])
+    return joined.withColumn("gap", F.col("dem_shift") - F.col("avg_county_shift"))

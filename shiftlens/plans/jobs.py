@@ -22,9 +22,11 @@ from shiftlens.operators import ranking as R
 from shiftlens.operators import selection as S
 from shiftlens.operators import summaries as M
 from shiftlens.operators import trends as T
+from shiftlens.operators.results import election_results, shift_sources
 from shiftlens.operators.staging import stage_returns, validation_report
+from shiftlens.operators.standardize import standardize_returns
 from shiftlens.plans import marts, reports
-from shiftlens.session import job_dir, store_table, warehouse_dir
+from shiftlens.session import job_dir, store_table, stored_table, warehouse_dir
 from shiftlens.sources.csv_lines import parse_return_lines
 from shiftlens.sources.tables import (
     read_amendments,
@@ -32,6 +34,7 @@ from shiftlens.sources.tables import (
     read_region_groups,
     read_return_lines,
     read_returns,
+    read_returns_csv,
     table_path,
 )
 from shiftlens.spec import DEFAULT_SPEC
@@ -79,6 +82,11 @@ def run_stage_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.store_staged(staged(spark, data_dir))
 
 
+def run_standardize_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns in one spelling, stored as the ``standardized_returns`` table."""
+    return store_table(standardize_returns(read_raw_returns(spark, returns_path(data_dir))), "standardized_returns")
+
+
 def run_quarantine_invalid_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.write_quarantine(spark, returns_path(data_dir))
 
@@ -151,6 +159,25 @@ def run_build_trend_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.build_trend_marts(spark, returns_path(data_dir), SPEC)
 
 
+def run_csv_trends(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Build and store the marts from CSV files of returns; the stored state trends."""
+    marts.store_marts(read_returns_csv(spark, csv_path), csv_path, SPEC)
+    return stored_table(spark, marts.STATE_TABLE)
+
+
+def run_stored_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's shift beside its counties' mean shift, from the stored marts."""
+    return M.state_county_gaps(*marts.current_marts(spark, returns_path(data_dir), SPEC), SPEC)
+
+
+def run_election_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election_results(staged(spark, data_dir), SPEC)
+
+
+def run_shift_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shift_sources(staged(spark, data_dir), SPEC)
+
+
 def run_state_turnout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.state_turnout_totals(staged(spark, data_dir), SPEC)
 
@@ -396,6 +423,10 @@ def run_county_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     ).select("state", "state_po", "county_name", "dem_2016", "dem_2020", "dem_shift", "line_low", "line_high")
 
 
+def run_county_outlier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.outlier_shifts(county_report_rows(spark, data_dir))
+
+
 def run_top_counties_nationwide(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return R.top_counties_nationwide(county_report_rows(spark, data_dir), k)
 
@@ -445,6 +476,12 @@ def run_ingest_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(parsed, "ingested_returns")
 
 
+def run_return_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_return_lines(spark, table_path(data_dir, "return_files"))
+    parsed, malformed = parse_return_lines(lines, materialize=True)
+    return Q.return_file_audit(parsed, malformed, lines, read_returns(spark, returns_path(data_dir)))
+
+
 def run_quarantined_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir)[1]
 
@@ -475,6 +512,11 @@ def run_amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.amendment_changes(base, A.latest_amendments(_amendments(spark, data_dir)))
 
 
+def run_county_amendment_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    returns = read_returns(spark, returns_path(data_dir))
+    return A.amendment_exposure(returns, A.latest_amendments(_amendments(spark, data_dir)))
+
+
 def run_amended_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.state_trends(stage_returns(amended_returns(spark, data_dir)), SPEC)
 

@@ -104,8 +104,11 @@ def read_returns_csv(spark: SparkSession, path: str, null_value: str = "NA") ->
     Every field is read as text and then selected and cast by header name, so
     extra or reordered columns never shift values (a schema given to the CSV
     reader binds by position), and no inference pass over the data is needed.
+    Quoted fields may hold commas, line breaks and doubled quotes, and a quoted
+    empty field is empty text.
     """
-    raw = spark.read.option("header", True).option("nullValue", null_value).option("inferSchema", False).csv(path)
+    raw = spark.read.options(
+        header=True, nullValue=null_value, emptyValue="", escape='"', multiLine=True, lineSep="\n").csv(path)
     return typed(raw, RETURN_COLUMNS)
 
 
