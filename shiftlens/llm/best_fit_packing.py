@@ -5,7 +5,8 @@ others stay whole.  Pieces are dealt into groups, and each group is packed by
 bounded-space online best fit: a fixed number of sequences is open at a time,
 a piece goes to the open one with the least free space that holds it, and when
 a new one is needed beyond that number, the fullest is closed.  A group's
-pieces arrive longest first, so that short ones fill what long ones leave.
+pieces arrive in the order of a hash, so that short ones keep coming to fill what
+long ones leave before it is closed.
 """
 
 from __future__ import annotations
@@ -125,6 +126,6 @@ def pack_pieces(
     dealt = pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     return (
         dealt.repartition(groups, "__group")
-        .sortWithinPartitions("__group", F.desc("length"), "doc_id", "piece")
+        .sortWithinPartitions("__group", F.xxhash64("doc_id", "piece", "length"), "doc_id", "piece", "length")
         .mapInPandas(pack, f"{schema}, sequence_id long, offset long")
     )

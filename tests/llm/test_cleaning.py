@@ -187,6 +187,16 @@ def test_pieces_hold_all_tokens_and_fill_sequences(spark):
     assert len(sequences) <= 1.02 * sum(r["length"] for r in packed) / 256 + 1
 
 
+def test_sequences_fill_up_when_few_of_them_are_open(spark):
+    pieces = spark.range(8000).select(
+        F.col("id").alias("doc_id"), F.lit(0).alias("piece"), (1 + F.pmod(F.xxhash64("id", F.lit(5)), F.lit(200))).alias("length"))
+    packed = best_fit_packing.pack_pieces(pieces, size=256, open_sequences=64, group_pieces=4000)
+    used = packed.groupBy("sequence_id").agg(F.sum("length").alias("used"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    n, total, longest = used.where("used = end").agg(F.count("*"), F.sum("used"), F.max("used")).first()
+    assert total == pieces.agg(F.sum("length")).first()[0] and longest <= 256
+    assert n <= 1.03 * total / 256
+
+
 def test_the_fullest_sequence_closes_first():
     bins = best_fit_packing.OpenSequences(10, 2)
     assert [bins.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
