@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 SKETCHES = 40
 MINIMA = 5
 #: Turns that align one text of each sketch with the others go on while they link
-#: at least this share of the texts.
+#: more than this share of the texts.
 WORTHWHILE_LINKS = 0.01
 #: Runs compared in one task when leftover texts are sifted.
 SHARE_RUNS = 1_000_000
@@ -307,7 +307,7 @@ def near_duplicates(
             break
         placed = members.join(found.withColumnRenamed("node", "id"), "id", "left")
         placed = cut_lineage(gather(placed.withColumn("component", F.coalesce("component", "id")), n_members))
-        turn, last = turn + 1, fresh < WORTHWHILE_LINKS * n_texts
+        turn, last = turn + 1, fresh <= WORTHWHILE_LINKS * n_texts
 
     known = rows.select("doc_id", F.when(F.col("text").isNotNull(), F.col("id")).alias("node"))
     known = known.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))

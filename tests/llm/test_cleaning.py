@@ -93,6 +93,12 @@ def test_copies_and_near_copies_share_a_class(spark):
     assert odd[4] == odd[5] and len(set(odd)) == len(ODD) - 1
 
 
+def test_unrelated_texts_and_exact_copies_only(spark):
+    texts = [" ".join(words(k, 50)) for k in range(40, 46)]
+    assert classes(spark, texts) == {k: k for k in range(6)}
+    assert classes(spark, texts + texts[:3]) == {k: k % 6 for k in range(9)}
+
+
 def test_classes_hold_every_similar_pair(spark):
     table = spark.read.parquet(small_dir() + "/documents.parquet").toPandas()
     found = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicates(
