@@ -6,7 +6,8 @@ sketch hashes all of them, takes the few smallest and keeps them in text order.
 Two texts agree on a sketch only if they share those runs in the same order,
 which becomes likely as their edit similarity rises.
 
-Texts that agree on a sketch are candidates.  Candidates are aligned: the longest
+The shortest texts have too few runs for that, so each of their runs is a sketch
+too.  Texts that agree on a sketch are candidates.  Candidates are aligned: the longest
 chain of shared runs that stand in the same order in both texts and no farther
 apart than the wanted similarity allows.  The similarity is the share of the
 longer text's words that lie in the chain.
@@ -125,11 +126,25 @@ def aligned_share(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
     return float(min(RUN_WORDS + np.minimum(np.diff(x[chain]), RUN_WORDS).sum() for x in (i, j)) / longer)
 
 
-def _sketcher(sketches: int, minima: int):
+def text_sketches(words: np.ndarray, similarity: float, sketches: int, minima: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches of a text and their places.
+
+    A text of fewer than ``minima`` runs agrees on no order sketch with one that
+    has more.  Each run is a sketch too in such texts and in all that are short
+    enough to be similar to one.
+    """
+    runs = labelled_runs(words)
+    found, places = order_sketches(runs, sketches, minima)
+    if similarity * len(words) <= minima + RUN_WORDS - 2:
+        found, places = np.concatenate([found, runs]), np.concatenate([places, np.arange(len(runs))])
+    return found, places
+
+
+def _sketcher(similarity: float, sketches: int, minima: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [text_words(t) for t in batch["text"]]
-            found = [order_sketches(labelled_runs(w), sketches, minima) for w in words]
+            found = [text_sketches(w, similarity, sketches, minima) for w in words]
             yield pd.DataFrame({
                 "id": batch["id"], "words": [len(w) for w in words],
                 "sketches": [s.view(np.int64) for s, _ in found], "places": [p for _, p in found],
@@ -281,7 +296,7 @@ def near_duplicates(
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("id"), "text")
     texts = rows.where("text is not null").select("id", "text")
-    sketched = write_aside(texts.mapInPandas(_sketcher(sketches, minima), "id long, words int, sketches array<long>, places array<int>"))
+    sketched = write_aside(texts.mapInPandas(_sketcher(similarity, sketches, minima), "id long, words int, sketches array<long>, places array<int>"))
     agreed = sketched.select("id", "words", F.explode(F.arrays_zip("sketches", "places")).alias("x")).select(
         "id", "words", F.col("x.sketches").alias("sketch"), F.col("x.places").alias("place"))
     shared = agreed.groupBy("sketch").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")

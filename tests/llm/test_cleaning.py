@@ -99,6 +99,17 @@ def test_unrelated_texts_and_exact_copies_only(spark):
     assert classes(spark, texts + texts[:3]) == {k: k % 6 for k in range(9)}
 
 
+def test_short_texts_of_different_length_share_a_class(spark):
+    texts = []
+    for n in range(5, 12):
+        text = words(n, n, 10**9)
+        texts += [" ".join(text), " ".join([*text, "more"])]
+    eight = words(50, 8, 10**9)
+    texts += [" ".join(eight), " ".join([*eight, "two", "more"]), " ".join([*words(51, 7, 10**9), "more"])]
+    found = classes(spark, texts)
+    assert found == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_classes_hold_every_similar_pair(spark):
     table = spark.read.parquet(small_dir() + "/documents.parquet").toPandas()
     found = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicates(
