@@ -36,7 +36,7 @@ MINIMA = 5
 #: Turns that align one text of each sketch with the others go on while they link
 #: more than this share of the texts.
 WORTHWHILE_LINKS = 0.01
-#: Runs compared in one task when leftover texts are sifted.
+#: Runs held in one task when leftover texts are sifted.
 SHARE_RUNS = 1_000_000
 
 _MARKS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
@@ -198,42 +198,51 @@ def _with_one_each(members: DataFrame, turn: int, similarity: float) -> DataFram
     ).select(F.least("id", "one.id").alias("a"), F.greatest("id", "one.id").alias("b")).distinct()
 
 
-def _deal_runs(shares: int):
-    """Each text's runs and their places, dealt by run."""
+def _runs_of_block(texts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of all texts of a block, and how many each text has."""
+    runs = [labelled_runs(np.frombuffer(x, np.uint32)) for x in texts["hashed"]]
+    return np.concatenate(runs), np.array([len(r) for r in runs])
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, component, hashed in zip(batch["id"], batch["component"], batch["hashed"]):
-                runs = labelled_runs(np.frombuffer(hashed, np.uint32))
-                own = runs % np.uint64(shares)
-                for share in np.unique(own).tolist():
-                    at = np.flatnonzero(own == share)
-                    rows.append((share, text, component, runs[at].tobytes(), at.astype(np.int32).tobytes()))
-            yield pd.DataFrame(rows, columns=["share", "id", "component", "runs", "places"])
+
+def _deal_runs(shares: int):
+    """A block's distinct runs with their smallest and largest component, dealt by run."""
+
+    def deal(texts: pd.DataFrame) -> pd.DataFrame:
+        runs, sizes = _runs_of_block(texts)
+        component = np.repeat(texts["component"].to_numpy(), sizes)
+        order = np.lexsort((component, runs, runs % np.uint64(shares)))
+        runs, component = runs[order], component[order]
+        new = runs[1:] != runs[:-1]
+        first, last = np.flatnonzero(np.append(True, new)), np.flatnonzero(np.append(new, True))
+        share, at = np.unique(runs[first] % np.uint64(shares), return_index=True)
+        parts = lambda x: [p.tobytes() for p in np.split(x, at[1:])]
+        return pd.DataFrame({
+            "block": texts["block"].iloc[0], "share": share.astype(np.int64), "runs": parts(runs[first]),
+            "lo": parts(component[first]), "hi": parts(component[last])})
 
     return deal
 
 
-def _in_other_components(dealt: pd.DataFrame) -> pd.DataFrame:
-    """The places of each text's runs that another component has too."""
+def _in_several_components(dealt: pd.DataFrame) -> pd.DataFrame:
+    """Those of each block's runs that more than one component has."""
     runs = [np.frombuffer(x, np.uint64) for x in dealt["runs"]]
-    sizes = [len(r) for r in runs]
+    lo, hi = (np.frombuffer(b"".join(dealt[x]), np.int64) for x in ("lo", "hi"))
     _, run = np.unique(np.concatenate(runs), return_inverse=True)
-    component = np.repeat(dealt["component"].to_numpy(), sizes)
     any_of = np.empty(run.max() + 1, np.int64)
-    any_of[run] = component
+    any_of[run] = lo
     mixed = np.zeros(len(any_of), bool)
-    mixed[run[any_of[run] != component]] = True
-    found = np.split(mixed[run], np.cumsum(sizes)[:-1])
-    places = [np.frombuffer(p, np.int32)[f].tobytes() for p, f in zip(dealt["places"], found)]
-    return pd.DataFrame({"id": dealt["id"], "places": places})
+    mixed[run[(any_of[run] != lo) | (any_of[run] != hi)]] = True
+    found = np.split(mixed[run], np.cumsum([len(r) for r in runs])[:-1])
+    return pd.DataFrame({"block": dealt["block"], "runs": [r[f].tobytes() for r, f in zip(runs, found)]})
 
 
-def _covered_words(places: pd.Series) -> pd.Series:
-    """How many words the runs at these places cover."""
-    ordered = [np.sort(np.frombuffer(b"".join(p), np.int32)) for p in places]
-    return pd.Series([int(np.minimum(np.diff(p), RUN_WORDS).sum()) + RUN_WORDS * (len(p) > 0) for p in ordered])
+def _count_matching(texts: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    """How many words of each text of a block the shared runs cover."""
+    runs, sizes = _runs_of_block(texts)
+    found = np.isin(runs, np.frombuffer(b"".join(shared["runs"]), np.uint64))
+    places = [np.flatnonzero(f) for f in np.split(found, np.cumsum(sizes)[:-1])]
+    covered = [int(np.minimum(np.diff(p), RUN_WORDS).sum()) + RUN_WORDS * (len(p) > 0) for p in places]
+    return pd.DataFrame({"id": texts["id"], "matching": covered})
 
 
 def _still_open(members: DataFrame, hashed: DataFrame, similarity: float) -> DataFrame:
@@ -252,13 +261,17 @@ def _still_open(members: DataFrame, hashed: DataFrame, similarity: float) -> Dat
 
 
 def _matching(texts: DataFrame, hashed: DataFrame, shares: int) -> DataFrame:
-    """How many words of each text lie in runs that another component has too."""
-    places = (
-        texts.join(hashed, "id")
-        .mapInPandas(_deal_runs(shares), "share long, id long, component long, runs binary, places binary")
-        .groupBy("share").applyInPandas(_in_other_components, "id long, places binary")
-        .groupBy("id").agg(F.collect_list("places").alias("places")))
-    return places.select("id", F.pandas_udf(_covered_words, "int")("places").alias("matching"))
+    """How many words of each text lie in runs that another component has too.
+
+    Texts are dealt into blocks.  A block sends each distinct run once, so a run
+    that very many texts share costs one entry a block.
+    """
+    blocks = texts.join(hashed, "id").select(
+        "id", "component", "hashed", F.pmod(F.xxhash64("id"), F.lit(shares)).alias("block"))
+    shared = (
+        blocks.groupBy("block").applyInPandas(_deal_runs(shares), "block long, share long, runs binary, lo binary, hi binary")
+        .groupBy("share").applyInPandas(_in_several_components, "block long, runs binary"))
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(_count_matching, "id long, matching int")
 
 
 def _between_components(members: DataFrame, similarity: float) -> DataFrame:

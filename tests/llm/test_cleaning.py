@@ -129,6 +129,21 @@ def test_classes_hold_every_similar_pair(spark):
                     pytest.fail(f"{a} and {b} have nothing in common")
 
 
+def test_words_in_runs_of_other_components(spark):
+    common = words(60, 30)
+    texts = [common + words(k, 20 + k) for k in range(61, 91)] + [words(91, 40)] * 2
+    hashed = [order_minhash.text_words(" ".join(t)) for t in texts]
+    rows = [(k, min(k, 30), h.tobytes()) for k, h in enumerate(hashed)]
+    table = spark.createDataFrame(rows, "id long, component long, hashed binary")
+    for shares in (1, 4):
+        found = order_minhash._matching(table.drop("hashed"), table.drop("component"), shares).collect()
+        assert {r["id"]: r["matching"] for r in found} == {k: 30 * (k < 30) for k in range(32)}
+    block = table.toPandas().assign(block=0)
+    sent = order_minhash._deal_runs(4)(block)
+    assert len(sent) == 4
+    assert sum(map(len, sent["runs"])) == 8 * len({r for h in hashed for r in order_minhash.labelled_runs(h).tolist()})
+
+
 def test_alignment_keeps_order_and_stays_in_its_band():
     text = words(3, 200)
     a = order_minhash.text_words(" ".join(text))
