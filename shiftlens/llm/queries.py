@@ -12,7 +12,9 @@ from shiftlens.llm import (
     byte_bpe,
     language_profiles,
     learned_partitions,
+    lexical_search,
     order_minhash,
+    source_mixing,
     spot_signatures,
     suffix_trees,
     token_attribution,
@@ -86,3 +88,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     vectors = _table(spark, data_dir, "embeddings")
     return learned_partitions.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    mixed = source_mixing.mix_sources(_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
