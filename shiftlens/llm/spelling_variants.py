@@ -36,7 +36,7 @@ FILTER_BITS_A_WORD = 16
 #: Larger vocabularies share this many bytes; more edits then pass by mistake.
 MOST_FILTER_BYTES = 64 << 20
 _SEGMENT = 1 << 14
-_COUNTED_WORDS = 300_000
+_COUNTED_WORDS = 200_000
 _EDITS_AT_ONCE = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -57,7 +57,7 @@ def count_words(
         found = Counter()
         for batch in batches:
             for text in batch["text"]:
-                found.update(find(text))
+                found.update(find(text or ""))
                 if len(found) > _COUNTED_WORDS:
                     yield table(found)
                     found = Counter()
@@ -67,7 +67,7 @@ def count_words(
     def table(found: Counter) -> pd.DataFrame:
         return pd.DataFrame({"word": [w.translate(_ASCII_LOWER) for w in found], "n": list(found.values())})
 
-    counted = docs.where("text is not null").select("text").mapInPandas(count, "word string, n long")
+    counted = docs.select("text").mapInPandas(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_times)
 
 
