@@ -68,13 +68,9 @@ def election_results(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataF
     return out
 
 
-def shift_sources(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
-    """Split the change in the lead party's votes into mobilization and persuasion.
-
-    Mobilization is what the change in turnout would have brought at the old
-    share; persuasion is the rest.  Counties need the party's votes and a positive
-    total in both years.  States and the nation sum their counties.
-    """
+def compared_places(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Counties with the lead party's votes and a positive total in both years:
+    ``votes_from``, ``votes_to``, ``total_from`` and ``total_to``."""
     lead = F.col("party") == F.lit(spec.parties[0][0])
     reported = counted_votes(staged, spec.years, spec).where(F.col("state").isNotNull() & not_excluded(spec))
     figures = []
@@ -82,8 +78,17 @@ def shift_sources(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFram
         own = F.col("year") == year
         figures += [F.max(F.when(own & lead, F.col("votes"))).alias(f"votes_{side}"),
                     F.max(F.when(own, F.col("county_total"))).alias(f"total_{side}")]
-    places = reported.groupBy(*PLACE).agg(*figures).where(
+    return reported.groupBy(*PLACE).agg(*figures).where(
         "votes_from is not null and votes_to is not null and total_from > 0 and total_to > 0")
+
+
+def shift_sources(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """Split the change in the lead party's votes into mobilization and persuasion.
+
+    Mobilization is what the change in turnout would have brought at the old
+    share; persuasion is the rest.  States and the nation sum their counties.
+    """
+    places = compared_places(staged, spec)
     exact = {c: F.col(c).cast("decimal(18,0)") for c in ("votes_from", "votes_to", "total_from", "total_to")}
     mobilized = (exact["total_to"] - exact["total_from"]) * exact["votes_from"]
     persuaded = exact["votes_to"] * exact["total_from"] - exact["votes_from"] * exact["total_to"]

@@ -22,11 +22,15 @@ from shiftlens.operators import ranking as R
 from shiftlens.operators import selection as S
 from shiftlens.operators import summaries as M
 from shiftlens.operators import trends as T
-from shiftlens.operators.results import election_results, shift_sources
+from shiftlens.operators.reconcile import reconcile
+from shiftlens.operators.histories import history_groups, share_forecasts, share_histories
+from shiftlens.operators.results import compared_places, election_results, shift_sources
 from shiftlens.operators.staging import stage_returns, validation_report
 from shiftlens.operators.standardize import standardize_returns
-from shiftlens.plans import marts, reports
-from shiftlens.session import job_dir, store_table, stored_table, warehouse_dir
+from shiftlens.operators.trend_intervals import slope_intervals
+from shiftlens.operators.vote_flows import party_vote_flows
+from shiftlens.plans import marts, reports, views
+from shiftlens.session import cut_lineage, job_dir, store_table, stored_table, warehouse_dir
 from shiftlens.sources.csv_lines import parse_return_lines
 from shiftlens.sources.tables import (
     read_amendments,
@@ -68,6 +72,11 @@ def county_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.report_rows(T.county_trends(staged(spark, data_dir), SPEC), SPEC)
 
 
+def stored_county_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county report rows, computed once for jobs that rank them in several ways."""
+    return cut_lineage(county_report_rows(spark, data_dir))
+
+
 def region_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(state report rows tagged by region, every region name)."""
     rg = regions(spark, data_dir)
@@ -178,6 +187,37 @@ def run_shift_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return shift_sources(staged(spark, data_dir), SPEC)
 
 
+def run_publish_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the returns ``election_data`` and publish the three models as views over it."""
+    views.register_returns(spark, returns_path(data_dir))
+    return views.publish_models(spark, spec=SPEC)
+
+
+def run_county_history_groups(spark: SparkSession, data_dir: str, groups: int = 6) -> DataFrame:
+    """Groups of counties whose lead-party shares went alike in all elections."""
+    return history_groups(share_histories(staged(spark, data_dir), SPEC.cycle_years, SPEC), groups)
+
+
+def run_county_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's forecast share in the coming election, with a test on the latest."""
+    return share_forecasts(share_histories(staged(spark, data_dir), SPEC.cycle_years, SPEC), SPEC)
+
+
+def run_party_vote_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how each party's voters of the first year chose in the second."""
+    return party_vote_flows(staged(spark, data_dir), SPEC)
+
+
+def run_trend_line_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, the line of shift on turnout change across counties, with its interval."""
+    share = lambda side: F.lit(100.0) * F.col(f"votes_{side}") / F.col(f"total_{side}")
+    points = compared_places(staged(spark, data_dir), SPEC).select(
+        "state", F.to_json(F.struct("state", "county_name")).alias("key"),
+        (F.col("total_to") - F.col("total_from")).cast("double").alias("x"), (share("to") - share("from")).alias("y"))
+    groups = regions(spark, data_dir)
+    return slope_intervals(S.by_region(points, groups, SPEC), S.region_names(groups, SPEC))
+
+
 def run_state_turnout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.state_turnout_totals(staged(spark, data_dir), SPEC)
 
@@ -243,8 +283,8 @@ def run_overlapping_share_states(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_state_rollup_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = staged(spark, data_dir)
-    return T.state_rollup_differences(T.state_trends(st, SPEC), T.reconciled_county_totals(st, SPEC), SPEC)
+    tallies, state, _ = T.trend_marts(staged(spark, data_dir), SPEC)
+    return T.state_rollup_differences(state, reconcile(tallies, county=True, spec=SPEC), SPEC)
 
 
 def run_prefer_total_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +432,7 @@ def run_county_bottom_k(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def run_county_extremes(spark: SparkSession, data_dir: str, k: int = 10, show_all: bool = False) -> DataFrame:
-    return R.county_extremes(county_report_rows(spark, data_dir), k, show_all)
+    return R.county_extremes(stored_county_rows(spark, data_dir), k, show_all)
 
 
 def run_county_shift_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,11 +444,11 @@ def run_county_trends_for_state(spark: SparkSession, data_dir: str, state: str |
 
 
 def run_county_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.county_summary(county_report_rows(spark, data_dir))
+    return R.county_summary(stored_county_rows(spark, data_dir))
 
 
 def run_county_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.county_narrative(county_report_rows(spark, data_dir), SPEC)
+    return reports.county_narrative(stored_county_rows(spark, data_dir), SPEC)
 
 
 def run_county_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,7 +491,7 @@ def run_approx_county_shift_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def run_county_deep_dive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's county deep dive as one section table."""
-    return reports.county_deep_dive(county_report_rows(spark, data_dir), SPEC)
+    return reports.county_deep_dive(stored_county_rows(spark, data_dir), SPEC)
 
 
 def run_state_overview_report(

@@ -43,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever stored progress or stored marts change meaning (a new
 # aggregation state, new rules), so old progress is never resumed by new code.
-STORAGE_FORMAT = "3"
+STORAGE_FORMAT = "4"
 
 
 def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -55,12 +55,27 @@ def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{digest}"
 
 
+def _matching_paths(spark: SparkSession, pattern: str) -> list:
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
+    return [f.getPath() for f in found or []]
+
+
 def _versions(spark: SparkSession, name: str) -> list[int]:
     """Complete versions of a stored table, oldest first."""
-    jvm = spark.sparkContext._jvm
-    files = jvm.org.apache.hadoop.fs.Path(f"{warehouse_dir(spark)}/{name}/version=*/_SUCCESS")
-    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
-    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found or [])
+    found = _matching_paths(spark, f"{warehouse_dir(spark)}/{name}/version=*/_SUCCESS")
+    return sorted(int(f.getParent().getName().partition("=")[2]) for f in found)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` in a folder for each value, replacing what was at ``path``.
+
+    A value's rows go to few files, and those of a frequent one to several.  A table
+    without rows gets one file that holds its columns, so it can be read back.
+    """
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    if not _matching_paths(df.sparkSession, f"{path}/{partition_by[0]}=*"):
+        df.limit(0).write.mode("overwrite").parquet(path)
 
 
 def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -73,11 +88,10 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     """
     spark = df.sparkSession
     path = f"{warehouse_dir(spark)}/{name}/version={max(_versions(spark, name), default=0) + 1}"
-    writer = df.write.mode("overwrite")
     if partition_by:
-        # A year's rows go to few files, and a large year to several.
-        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    writer.parquet(path)
+        write_partitioned(df, path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return stored_table(spark, name)
 
 

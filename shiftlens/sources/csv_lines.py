@@ -38,7 +38,6 @@ NUMERIC = {"year": "int", "candidatevotes": "bigint", "totalvotes": "bigint"}
 
 FIELD_COUNT = "FIELD_COUNT"
 BAD_NUMBER = "BAD_NUMBER"
-NO_HEADER = "NO_HEADER"
 
 # Copies of each header; a file's lines are joined in as many groups.
 HEADER_COPIES = 32
@@ -70,7 +69,7 @@ def parse_return_lines(lines: DataFrame, materialize: bool = False) -> tuple[Dat
 
     Parsed rows: file_name, line_no and the nine returns columns, typed.
     Quarantined lines: file_name, line_no, line as stored, reason; lines of a
-    file without a header are among them.  ``materialize`` parses the lines once
+    file without a header are among them, as no field count is right for them.  ``materialize`` parses the lines once
     for both results.
     """
     cleaned = lines.select(
@@ -88,7 +87,7 @@ def parse_return_lines(lines: DataFrame, materialize: bool = False) -> tuple[Dat
     texts = [pick(c).alias(f"_t_{c}") for c, _ in RETURN_COLUMNS]
     staged = data.select(
         "file_name", "line_no", "line",
-        F.when(F.col("_header").isNull(), NO_HEADER).when(F.size("_fields") != F.size("_header"), FIELD_COUNT).alias("_fault"),
+        F.when(F.col("_header").isNull() | (F.size("_fields") != F.size("_header")), FIELD_COUNT).alias("_fault"),
         *texts,
     )
     bad_number = F.lit(False)

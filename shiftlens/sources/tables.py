@@ -98,17 +98,19 @@ def read_return_lines(spark: SparkSession, path: str) -> DataFrame:
     return typed(spark.read.parquet(path), RETURN_LINE_COLUMNS)
 
 
-def read_returns_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
+def read_returns_csv(spark: SparkSession, path: str, null_value: str = "NA", line_breaks_in_fields: bool = True) -> DataFrame:
     """Raw returns from CSV files with a header, ``NA`` as NULL.
 
     Every field is read as text and then selected and cast by header name, so
     extra or reordered columns never shift values (a schema given to the CSV
     reader binds by position), and no inference pass over the data is needed.
     Quoted fields may hold commas, line breaks and doubled quotes, and a quoted
-    empty field is empty text.
+    empty field is empty text.  Lines end as they do on any system.  A file is read
+    by one task; where no field holds a line break, turn ``line_breaks_in_fields`` off
+    and large files are read in parts.
     """
     raw = spark.read.options(
-        header=True, nullValue=null_value, emptyValue="", escape='"', multiLine=True, lineSep="\n").csv(path)
+        header=True, nullValue=null_value, emptyValue="", escape='"', multiLine=line_breaks_in_fields).csv(path)
     return typed(raw, RETURN_COLUMNS)
 
 

@@ -8,7 +8,10 @@ from shiftlens.operators.staging import stage_returns
 from shiftlens.plans import jobs
 from shiftlens.sources.tables import read_returns
 
-JOB_NAMES = [n for n in dir(jobs) if n.startswith("run_") and not n.startswith("run_stream")]
+# Streams run to their end first, the CSV job takes the path of a file, and two
+# estimates solve small problems with numpy.
+JOB_NAMES = [n for n in dir(jobs) if n.startswith("run_") and not n.startswith("run_stream") and n not in {
+    "run_csv_trends", "run_party_vote_flows", "run_trend_line_intervals"}]
 
 
 def plan_text(df):

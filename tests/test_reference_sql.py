@@ -8,7 +8,7 @@ from conftest import data_root, sf
 from shiftlens.plans import jobs, reference_sql
 
 QUERIES = sorted(reference_sql.all_queries())
-STREAMS = {"stream_state_trends", "stream_county_trends", "stream_amendment_upsert"}
+STREAMS = {"stream_amendment_upsert"}
 
 
 def job(name):

@@ -12,7 +12,7 @@ from conftest import sf
 from shiftlens.functions.numeric import percent_share
 from shiftlens.operators.quality import mode_shares
 from shiftlens.operators.summaries import correlation, trend_fit
-from shiftlens.plans import jobs
+from shiftlens.plans import jobs, marts
 from shiftlens.session import store_table, stored_table
 from shiftlens.sources.csv_lines import parse_return_lines
 
@@ -70,7 +70,7 @@ def test_long_short_and_headless_lines(spark):
         parsed, bad = parse_return_lines(table, materialize)
         assert [r["candidate"] for r in parsed.collect()] == [long]
         assert sorted((r["file_name"], r["line_no"], r["reason"]) for r in bad.collect()) == [
-            ("a", 3, "FIELD_COUNT"), ("b", 2, "NO_HEADER")]
+            ("a", 3, "FIELD_COUNT"), ("b", 2, "FIELD_COUNT")]
 
 
 def test_constant_sides_have_no_correlation(spark):
@@ -94,3 +94,27 @@ def test_no_spelling_of_total_is_a_channel(spark):
     rows = [("A", 2020, m, 5) for m in ("TOTAL", "Total", "TOTAL ", "EARLY VOTING", None)]
     found = mode_shares(spark.createDataFrame(rows, "state string, year int, mode string, candidatevotes long")).collect()
     assert [(r["mode"], r["share_pct"]) for r in found] == [("EARLY VOTING", 100.0)]
+
+
+def test_jobs_over_an_empty_table(spark, scratch_dir):
+    """Made-up folder: no returns, or only returns that staging rejects."""
+    returns = spark.read.parquet(f"{sf('0.001')}/county_returns.parquet")
+    spark.read.parquet(f"{sf('0.001')}/return_amendments.parquet").where("false").write.parquet(f"{scratch_dir}/return_amendments.parquet")
+    for case in (returns.where("false"), returns.limit(5).withColumn("totalvotes", F.lit(0).cast("long"))):
+        case.write.mode("overwrite").parquet(f"{scratch_dir}/county_returns.parquet")
+        for name in ("stage_returns", "store_returns_by_year", "stored_trend_report", "incremental_trend_refresh"):
+            assert getattr(jobs, "run_" + name)(spark, scratch_dir).collect() == [], name
+        assert {r["row_count"] for r in jobs.run_build_trend_marts(spark, scratch_dir).collect()} == {0}
+
+
+def test_refresh_follows_returns_that_changed_in_place(spark, scratch_dir):
+    source = sf("0.001")
+    spark.read.parquet(f"{source}/return_amendments.parquet").write.parquet(f"{scratch_dir}/return_amendments.parquet")
+    returns = spark.read.parquet(f"{source}/county_returns.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    for votes in ("candidatevotes", "candidatevotes div 2"):
+        returns.withColumn("candidatevotes", F.expr(votes)).write.mode("overwrite").parquet(f"{scratch_dir}/county_returns.parquet")
+        for _ in range(2):
+            found = jobs.run_incremental_trend_refresh(spark, scratch_dir)
+            assert rows(found) == rows(jobs.run_amended_state_trends(spark, scratch_dir))
+        assert rows(stored_table(spark, marts.COUNTY_TABLE)) == rows(jobs.run_amended_county_trends(spark, scratch_dir))

@@ -44,7 +44,7 @@ def test_narrative_states_its_figures(spark):
     assert {r.state for r in rows} == set(summary)
     for r in rows:
         s = summary[r.state]
-        assert f"in {s.counties_gained} of {s.total_counties} counties" in r.narrative
+        assert f"up in {s.counties_gained} counties of {s.total_counties}" in r.narrative
         for c in s.top_counties + s.bottom_counties:
             if c is not None:
                 assert names[c] in r.narrative

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from compare import rows_of_spark
 from shiftlens.operators.staging import stage_returns
 from shiftlens.operators.trends import state_trends
@@ -34,6 +36,19 @@ def test_reordered_csv_with_extra_columns_stages_the_same(spark, scratch_dir):
     assert a.count() == 35
 
 
+@pytest.mark.parametrize("quote", ["", '"'])
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_line_ends_of_any_system(spark, scratch_dir, quote, line_breaks):
+    table = [line.split(",") for line in open(GOLDEN).read().splitlines()]
+    rows = {}
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        path = os.path.join(scratch_dir, f"{name}.csv")
+        with open(path, "w", newline="") as f:
+            f.write("".join(",".join(f"{quote}{v}{quote}" if v != "NA" else v for v in line) + end for line in table))
+        rows[name] = rows_of_spark(read_returns_csv(spark, path, line_breaks_in_fields=line_breaks))
+    assert rows["unix"] == rows["windows"] == rows_of_spark(read_returns_csv(spark, GOLDEN))
+
+
 def test_named_table_and_views(spark):
     raw = read_returns_csv(spark, GOLDEN)
     raw.write.mode("overwrite").saveAsTable("golden_returns")
