@@ -8,7 +8,7 @@ aggregation turns the rows into ids, and another one looks the ids up and joins
 their bytes again.
 
 Words recur far more often than new ones appear, so results are remembered, up
-to a fixed number of words.
+to a fixed number of words.  Beyond it, those that were not seen again for longest go.
 """
 
 from __future__ import annotations
@@ -26,32 +26,36 @@ from pyspark.sql import functions as F
 
 from shiftlens.llm.rank_files import SPLIT_PATTERN, read_ranks
 
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_200_000
 _WORDS_A_QUERY = 50_000
 _STEPS_A_QUERY = 100
 
 #: One row for each token that is left after at most ``_STEPS_A_QUERY`` steps.
-#: ``best`` is the least merge of a word, which is also the id of its result.
-#: In a run of overlapping pairs every second one is taken, from the left.
+#: ``best`` is the least merge of a word, which is also the id of its result.  Places
+#: count all tokens of all words.  In a run of overlapping pairs every second one is
+#: taken, from the left.
 MERGE_SQL = f"""
 with recursive steps as (
   select word, pos, id, 0 as step from symbols
-  union all
-  select word, pos, case when taken then best else id end, step + 1
-  from (
-    select *, coalesce(lag(taken) over (partition by word order by pos), false) as gone
-    from (
-      select *, merged = best and (place - coalesce(max(case when merged = best then null else place end)
-          over (partition by word order by pos), 0)) % 2 = 1 as taken
+  union all (
+    with pairs as materialized (
+      select s.*, m.id as merged
       from (
-        select s.*, m.id as merged, min(m.id) over (partition by word) as best
-        from (
-          select *, row_number() over w as place, lead(id) over w as after
-          from steps window w as (partition by word order by pos)
-        ) s left join merges m on m.pair = (s.id << 32 | s.after)
-      ) where best is not null and step < {_STEPS_A_QUERY}
+        select *, row_number() over w as place, case when lead(word) over w = word then lead(id) over w end as after
+        from steps where step < {_STEPS_A_QUERY} window w as (order by word << 32 | pos)
+      ) s left join merges m on m.pair = (s.id << 32 | s.after)
+    ), unfinished as (
+      select word, min(merged) as best from pairs group by word having best is not null
+    ), found as (
+      select place, best, place - row_number() over (order by place) as run
+      from pairs join unfinished using (word) where merged = best
+    ), taken as materialized (
+      select place, best from found qualify row_number() over (partition by run order by place) % 2 = 1
     )
-  ) where not gone
+    select word, pos, coalesce(best, id), step + 1
+    from pairs semi join unfinished using (word) left join taken using (place)
+    where place not in (select place + 1 from taken)
+  )
 )
 select word, pos, id, step from steps
 semi join (select word, max(step) as step from steps group by word) last using (word, step)
@@ -81,6 +85,7 @@ class QueryEncoder:
         self._store("merges", pair=[m[0] for m in merges], id=[m[1] for m in merges])
         self._store("vocabulary", id=list(vocabulary.values()), bytes=[t.hex() for t in vocabulary])
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.before: dict[str, tuple[bytes, bytes]] = {}
 
     def _store(self, table: str, **columns) -> None:
         self.db.register("incoming", pa.table(columns))
@@ -108,7 +113,10 @@ class QueryEncoder:
     def _learn(self, chunks: list[str]) -> None:
         """Encode and decode new chunks; each one is split into words first."""
         parts = {c: self.split(c) for c in chunks}
-        new = list({w for words in parts.values() for w in words if w not in self.known})
+        new = {w for words in parts.values() for w in words if w not in self.known}
+        again = new & self.before.keys()
+        self.known.update((w, self.before[w]) for w in again)
+        new = list(new - again)
         for at in range(0, len(new), _WORDS_A_QUERY):
             self._encode_words(new[at : at + _WORDS_A_QUERY])
         for chunk, words in parts.items():
@@ -126,12 +134,13 @@ class QueryEncoder:
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """For each text its ids, joined by spaces, and the bytes they decode to."""
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.before, self.known = self.known, {}
         cut = [self._cut(t) for t in texts]
         new = {c for chunks in cut for c in chunks if c not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = {c for chunks in cut for c in chunks}
-        self._learn(list(new))
+        again = new & self.before.keys()
+        self.known.update((c, self.before[c]) for c in again)
+        self._learn(list(new - again))
         for chunks in cut:
             found = [self.known[c] for c in chunks]
             yield b" ".join([f[0] for f in found]), b"".join([f[1] for f in found])
