@@ -25,6 +25,7 @@ SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 512
 GROUP_PIECES = 200_000
 _SEQUENCES_OF_GROUP = 40
+_TEXTS_AT_ONCE = 500
 
 
 class OpenSequences:
@@ -69,15 +70,17 @@ class OpenSequences:
 
 def _cutter(tokenizer: bytes, end_id: int, size: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at : at + 4 * size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for first in range(0, len(batch), _TEXTS_AT_ONCE):
+                docs = batch.iloc[first : first + _TEXTS_AT_ONCE]
+                for doc_id, ids in zip(docs["doc_id"], encode([text or "" for text in docs["text"]])):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * size)):
+                        part = ids[at : at + 4 * size]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return cut

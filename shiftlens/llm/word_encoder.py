@@ -4,19 +4,21 @@ The tokenizer ignores case, drops white space and never joins what it separates,
 so a text's ids are those of its words in turn.  It also separates letters and
 digits from other marks, so a word's ids are those of its parts.  Words and parts
 recur far more often than new ones appear, so their ids are remembered, up to a
-fixed number of each.
+fixed number of each.  Beyond it, those that were not seen again for longest go.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+REMEMBERED_PARTS = 500_000
 #: Letters and digits with the apostrophe before them, or other marks.  The control
 #: characters are white space to Python but not to the tokenizer.
 _PARTS = re.compile(r"'?[^\W_]+|(?:[^\w\s]+|[_\x1c-\x1f]+)+|\s").findall
@@ -29,6 +31,8 @@ def word_parts(word: str) -> list[str]:
     Marks that would combine with the letter before them keep a word whole.
     Lower case is taken letter by letter, so a sigma has one form everywhere.
     """
+    if word.isascii():
+        return _PARTS(word.lower())
     lower = word.replace("Σ", "σ").lower()
     return _PARTS(lower) if is_normalized("NFC", word) and is_normalized("NFC", lower) else [word]
 
@@ -43,6 +47,7 @@ class WordEncoder:
         (self.mark_id,) = self._ids(_MARK)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.words_before: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -62,24 +67,32 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         cut = {w: word_parts(w) for w in words}
         new = {p for parts in cut.values() for p in parts if p not in self.parts}
-        if len(self.parts) + len(new) > REMEMBERED_WORDS:
+        if len(self.parts) + len(new) > REMEMBERED_PARTS:
             self.parts.clear()
             new = {p for parts in cut.values() for p in parts}
-        self._learn_parts(list(new))
+        if new:
+            self._learn_parts(list(new))
         known = self.parts
         self.words.update((w, b"".join([known[p] for p in parts])) for w, parts in cut.items())
 
-    def __call__(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers.
+
+        New words of all texts are learnt together.
+        """
+        if len(self.words) > REMEMBERED_WORDS // 2:
+            self.words_before, self.words = self.words, {}
         known = self.words
-        new = {w for w in words if w not in known}
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = set(words)
-            self._learn(new)
-        return b"".join([known[w] for w in words])
+        cut = [text.replace("\n", " ").split(" ") for text in texts]
+        new = {w for words in cut for w in words if w not in known}
+        again = new & self.words_before.keys()
+        known.update((w, self.words_before[w]) for w in again)
+        self._learn(new - again)
+        for words in cut:
+            yield b"".join([known[w] for w in words])
+
+    def __call__(self, text: str) -> bytes:
+        return next(self.encode([text]))
 
 
 @lru_cache(maxsize=2)
