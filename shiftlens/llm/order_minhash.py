@@ -257,7 +257,7 @@ def _still_open(members: DataFrame, hashed: DataFrame, similarity: float) -> Dat
     texts = members.select("id", "component", "words").distinct()
     shares = max(1, -(-(texts.agg(F.sum("words")).first()[0] or 0) // SHARE_RUNS))
     matching = _matching(texts, hashed, shares)
-    return members.join(matching, "id").where(F.col("matching") >= similarity * F.col("words")).drop("matching")
+    return members.join(matching, "id").where(F.col("matching") >= similarity * F.col("words"))
 
 
 def _matching(texts: DataFrame, hashed: DataFrame, shares: int) -> DataFrame:
@@ -274,23 +274,28 @@ def _matching(texts: DataFrame, hashed: DataFrame, shares: int) -> DataFrame:
     return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(_count_matching, "id long, matching int")
 
 
-def _between_components(members: DataFrame, similarity: float) -> DataFrame:
+def _between_components(members: DataFrame, similarity: float, best_only: bool) -> DataFrame:
     """All pairs of texts that share a sketch but not a component.
 
     Components are paired first, so the many texts of one component are never
-    paired with each other.  Pairs that ``_may_link`` rules out are left out.
+    paired with each other.  Pairs that ``_may_link`` rules out are left out.  With
+    ``best_only``, each two components give one pair a sketch: of either one the text
+    that has most in common with others.
     """
     own = members.groupBy("sketch", "component").agg(
-        F.min("words").alias("words"), F.max("place").alias("before"), F.max(F.col("words") - F.col("place")).alias("after"))
+        F.min("words").alias("words"), F.max("place").alias("before"), F.max(F.col("words") - F.col("place")).alias("after"),
+        F.max_by("id", F.struct(F.col("matching") / F.col("words"), "id")).alias("id"))
     side = lambda df, x: df.withColumnsRenamed({c: f"{x}_{c}" for c in df.columns if c != "sketch"})
     room = F.least("a_before", "b_before") + F.least("a_after", "b_after")
-    sides = side(own, "a").join(side(own, "b"), "sketch").where(
+    pairs = side(own, "a").join(side(own, "b"), "sketch").where(
         (F.col("a_component") < F.col("b_component")) & (room >= similarity * F.greatest("a_words", "b_words")))
-    pairs = (
-        sides.select("sketch", "a_component", "b_component")
-        .join(side(members, "a"), ["sketch", "a_component"]).join(side(members, "b"), ["sketch", "b_component"]))
-    return pairs.where(_may_link("a_", "b_", similarity)).select(
-        F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
+    if not best_only:
+        members = members.drop("matching")
+        pairs = (
+            pairs.select("sketch", "a_component", "b_component")
+            .join(side(members, "a"), ["sketch", "a_component"]).join(side(members, "b"), ["sketch", "b_component"])
+            .where(_may_link("a_", "b_", similarity)))
+    return pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -301,9 +306,10 @@ def near_duplicates(
     Equal texts share a class, and so do texts joined by a chain of links.
     In each turn, every sketch aligns one of its texts with those of other
     classes, which soon joins large groups at a cost in proportion to their
-    size.  When a turn adds few links, texts that agree on a sketch, are still in
-    different classes and share enough with other classes are all aligned, so no
-    link is left out.
+    size.  When a turn adds few links, classes that still meet in a sketch are
+    joined through the texts that have most in common with others.  The texts that
+    are left, which agree on a sketch, are still in different classes and share enough
+    with other classes, are all aligned, so no link is left out.
     A null text is in a class of its own; a text without words only equals
     itself.
     """
@@ -320,22 +326,27 @@ def near_duplicates(
 
     n_texts, n_members = hashed.count(), members.count()
     placed, found = members.withColumn("component", F.col("id")), None
-    turn, last = 0, False
+    turn, step = 0, "one of each sketch"
     while True:
-        if last:
-            pairs = _between_components(cut_lineage(_still_open(placed, hashed, similarity)), similarity)
-        else:
+        if step == "one of each sketch":
             pairs = _with_one_each(placed, turn, similarity)
+        else:
+            still_open = cut_lineage(_still_open(placed, hashed, similarity))
+            pairs = _between_components(still_open, similarity, best_only=step == "best of each class")
         new = _linked(pairs, hashed, similarity)
         fresh = new.count()
         if found is None or fresh:
             stars = [found.select(F.col("node").alias("a"), F.col("component").alias("b"))] if found else []
             found = connected_components(reduce(DataFrame.unionByName, stars, new))
-        if last:
+        if step == "all":
             break
         placed = members.join(found.withColumnRenamed("node", "id"), "id", "left")
         placed = cut_lineage(gather(placed.withColumn("component", F.coalesce("component", "id")), n_members))
-        turn, last = turn + 1, fresh <= WORTHWHILE_LINKS * n_texts
+        turn += 1
+        if step == "best of each class":
+            step = "all"
+        elif fresh <= WORTHWHILE_LINKS * n_texts:
+            step = "best of each class"
 
     known = rows.select("doc_id", F.when(F.col("text").isNotNull(), F.col("id")).alias("node"))
     known = known.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
