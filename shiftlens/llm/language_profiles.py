@@ -13,6 +13,7 @@ the smaller n-gram and to the first language by name.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PROFILE_SIZE = 600
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as ½, ² or Ⅷ belong to words for ``\w`` but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 _SPACE = 32
 _MERGE_AT = 500_000
 

@@ -232,3 +232,23 @@ def test_sequences_fill_up_when_few_of_them_are_open(spark):
 def test_the_fullest_sequence_closes_first():
     bins = best_fit_packing.OpenSequences(10, 2)
     assert [bins.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
+
+
+def test_only_letters_make_a_language():
+    assert [len(language_profiles.ngrams(t)) for t in ("½ ² ① Ⅷ 12 ٣ _", "", None)] == [0, 0, 0]
+    assert all(len(language_profiles.ngrams(t)) for t in ("a", "é½", "日", "ʰ"))
+
+
+def test_distance_matches_a_plain_count_of_places():
+    """Made-up languages of few letters; some texts have fewer n-grams than a profile."""
+    rng, size = random.Random(4), 30
+    text = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    ranked = lambda t: language_profiles._ranked(t, size).tolist()
+    profiles = {name: ranked(text(letters, 900)) for name, letters in (("x", "aab c"), ("y", "bcc a"), ("z", "abcd "))}
+    match = language_profiles.ProfileMatcher(profiles, size)
+    for n in [1, 2, 5, 40, 300] * 8:
+        sample = "a" + text("abcde ", n)
+        own = ranked(sample)
+        away = {lang: sum(abs(k - p.index(g)) if g in p else size for k, g in enumerate(own)) for lang, p in profiles.items()}
+        lang, score = match(sample)
+        assert away[lang] == min(away.values()) and score == pytest.approx(1 - away[lang] / (size * len(own)))
