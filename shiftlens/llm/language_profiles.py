@@ -13,7 +13,6 @@ the smaller n-gram and to the first language by name.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +23,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PROFILE_SIZE = 600
 
-#: Characters such as ½, ² or Ⅷ belong to words for ``\w`` but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _SPACE = 32
 _MERGE_AT = 500_000
 
@@ -34,6 +31,9 @@ _MERGE_AT = 500_000
 def ngrams(text: str | None) -> np.ndarray:
     """Codes of all n-grams of a text; digits, marks and case do not count."""
     words = _WORD.findall(text.lower()) if text else []
+    if words and not "".join(words).isalpha():
+        # The pattern lets characters such as ½, ² or Ⅷ pass, which are no letters.
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if not words:
         return np.empty(0, np.int64)
     c = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
