@@ -10,8 +10,8 @@ is built in parts:
    A prefix has a quarter of the window's words, or three quarters where all
    the short ones are common in the corpus.
 2. Neighbouring suffixes mostly have the same anchor.  They travel together as
-   one passage, which costs about three times the text instead of ``window``
-   times.  A block of documents sends each distinct passage once, so copies
+   one passage, which costs about three times the text (half of that when
+   compressed) instead of ``window`` times.  A block of documents sends each distinct passage once, so copies
    within a block never pile up.
 3. In each part, suffixes are ordered by their first 1, 2, 4, ... words.
    Suffixes that still agree after ``window`` words are below one deep inner
@@ -34,7 +34,7 @@ from shiftlens.llm.words import mix, run_hashes, word_hashes, word_spans
 
 WINDOW = 35
 BLOCK_CHARS = 1_000_000
-PART_SUFFIXES = 1_000_000
+PART_SUFFIXES = 250_000
 #: A short prefix is common from this many times the mean on.
 COMMON = 8
 _BITS = 15
@@ -191,6 +191,7 @@ def _repeats_of_part(window: int):
         texts, counts = [], []
         for joined, lengths in zip(part["passages"], part["lengths"]):
             ends = np.cumsum(np.frombuffer(lengths, np.int64)).tolist()
+            joined = pa.decompress(joined, ends[-1], "zstd", asbytes=True)
             texts += [joined[a:b] for a, b in zip([0, *ends], ends)]
             counts.append(len(ends))
         tree = Block(texts, window)
@@ -256,7 +257,8 @@ def remove_repeated_passages(
         own, first = np.unique(found.part, return_index=True)
         groups = [found.sent[a:b] for a, b in zip(first, [*first[1:], len(found.sent)])]
         return pd.DataFrame({
-            "__block": block_rows["__block"].iloc[0], "part": own, "passages": [b"".join(g) for g in groups],
+            "__block": block_rows["__block"].iloc[0], "part": own,
+            "passages": [pa.compress(b"".join(g), "zstd", asbytes=True) for g in groups],
             "lengths": [np.array([len(x) for x in g], np.int64).tobytes() for g in groups],
         })
 
