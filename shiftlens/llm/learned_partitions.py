@@ -5,7 +5,9 @@ partitions of equal size that cut few edges.  A small classifier learns which
 partitions a vector's neighbours are in.  Every vector is then filed under its
 most probable partition, and a query is compared with all vectors of its several
 most probable ones.  How many partitions a query visits is set so that sample
-vectors find the wanted share of their true neighbours.
+vectors find the wanted share of their true neighbours; it visits more where
+these hold too few vectors.  Their number grows with the square root of the
+table, so that in clustered data a query meets a shrinking share of it.
 
 Only the sample, of ``SAMPLE`` vectors at most, and the classifier pass through
 one process.
@@ -13,6 +15,8 @@ one process.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from shiftlens.llm.stored import write_aside
 
 SAMPLE = 8192
+#: At least this many partitions, and at most one for each 32 vectors of the sample.
 PARTITIONS = 16
 NEIGHBOURS = 10
-WANTED_RECALL = 0.97
+WANTED_RECALL = 0.96
 BLOCK_ROWS = 20_000
 _STEPS = 300
 
@@ -126,6 +131,13 @@ class Router:
         """Partitions of each vector, the most probable first."""
         return np.argsort(-(self._inputs(vectors) @ self.weights), axis=1, kind="stable")
 
+    def routes(self, vectors: np.ndarray, sizes: np.ndarray, wanted: int) -> list[np.ndarray]:
+        """The partitions that each query visits: ``visits`` of them, and further
+        ones until they hold ``wanted`` rows.  ``sizes`` has the rows of each."""
+        order = self.order(vectors)
+        enough = (sizes[order].cumsum(axis=1) < wanted).sum(axis=1) + 1
+        return [o[:n].astype(np.int32) for o, n in zip(order, np.maximum(enough, self.visits))]
+
 
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column]) if len(column) else np.zeros((0, 1))
@@ -143,10 +155,17 @@ def usable(vectors: DataFrame) -> DataFrame:
     return whole.where(F.size("embedding") == (sizes["size"] if sizes else 0))
 
 
+def partitions_for(rows: int, sample: int = SAMPLE) -> int:
+    """How many partitions a table of ``rows`` vectors gets."""
+    return max(PARTITIONS, min(math.isqrt(rows) // 32, sample // 32))
+
+
 def fit_router(vectors: DataFrame, sample: int = SAMPLE, **options) -> Router:
     """Train on the ``sample`` vectors with the least hash of their id."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
-    return Router(_matrix(rows["embedding"]), **options)
+    options.setdefault("parts", partitions_for(vectors.count(), sample))
+    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
+    flat = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return Router(flat.reshape(rows.num_rows, -1) if rows.num_rows else np.zeros((0, 1)), **options)
 
 
 def _nearest(k: int):
@@ -155,14 +174,17 @@ def _nearest(k: int):
         if len(queries) and len(rows):
             q, v = _matrix(queries["embedding"]), _matrix(rows["embedding"])
             ids, lengths = rows["vec_id"].to_numpy(), (v**2).sum(axis=1)
+            rounding = 8 * v.shape[1] * np.finfo(np.float64).eps
             for at in range(0, len(q), 256):
                 part, own = q[at : at + 256], queries["vec_id"].to_numpy()[at : at + 256]
                 away = lengths - 2 * part @ v.T + (part**2).sum(axis=1)[:, None]
                 away[own[:, None] == ids] = np.inf
                 far = np.partition(away, min(k, len(v)) - 1, axis=1)[:, min(k, len(v)) - 1]
                 for j in range(len(part)):
-                    # Rounding may disturb close distances: measure all that are near the k-th.
-                    near = np.flatnonzero((away[j] <= far[j] * (1 + 1e-9) + 1e-9) & (away[j] < np.inf))
+                    # Rounding disturbs close distances, the more the longer the vectors are:
+                    # measure all that may be as near as the k-th.
+                    slack = rounding * ((part[j] ** 2).sum() + lengths.max())
+                    near = np.flatnonzero((away[j] <= far[j] + slack) & (away[j] < np.inf))
                     exact = np.sqrt(((v[near] - part[j]) ** 2).sum(axis=1))
                     best = np.lexsort((ids[near], exact))[:k]
                     out.append((np.full(len(best), own[j]), ids[near][best], exact[best]))
@@ -181,19 +203,29 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``.  Nearness is Euclidean
     distance in double precision; ties go to the smaller vec_id.  Rows with the
     query's own vec_id are not its neighbours.  Unusable vectors take no part.
+    Every query gets ``k`` neighbours if there are as many other rows.  Ids must
+    be unique: of several queries with one vec_id, any one is asked.
     A partition with many rows, such as copies of one vector, is searched in
     blocks; queries are blocked likewise, so no task holds a whole partition.
     """
     vectors = write_aside(usable(vectors))
     router = router or fit_router(vectors)
 
+    @F.pandas_udf("int")
+    def home(embedding: pd.Series) -> pd.Series:
+        return pd.Series(router.order(_matrix(embedding))[:, 0].astype(np.int32))
+
+    filed = write_aside(vectors.withColumn("part", home("embedding")))
+    sizes = np.zeros(router.weights.shape[1], np.int64)
+    for row in filed.groupBy("part").count().collect():
+        sizes[row["part"]] = row["count"]
+
     @F.pandas_udf("array<int>")
-    def route(embedding: pd.Series) -> pd.Series:
-        return pd.Series(list(router.order(_matrix(embedding))[:, : router.visits].astype(np.int32)))
+    def visited(embedding: pd.Series) -> pd.Series:
+        return pd.Series(router.routes(_matrix(embedding), sizes, k + 1))
 
-    filed = write_aside(vectors.withColumn("part", route("embedding")[0]))
     asked = write_aside(
-        usable(queries).withColumn("part", F.explode(route("embedding"))).dropDuplicates(["vec_id", "part"]))
+        usable(queries).dropDuplicates(["vec_id"]).withColumn("part", F.explode(visited("embedding"))))
     blocks = filed.groupBy("part").agg(F.ceil(F.count("*") / block_rows).alias("row_blocks")).join(
         asked.groupBy("part").agg(F.ceil(F.count("*") / block_rows).alias("query_blocks")), "part")
     blocks = F.broadcast(blocks)

@@ -7,7 +7,7 @@ is built in parts:
 1. Every run of ``window`` words has an anchor: the one of its shorter runs with
    the smallest hash.  Equal runs have equal anchors.  The words that a suffix
    begins with at its anchor are the prefix that decides its part of the tree.
-   A prefix has a quarter of the window's words, or three quarters where all
+   A prefix has an eighth of the window's words, or three quarters where all
    the short ones are common in the corpus.
 2. Neighbouring suffixes mostly have the same anchor.  They travel together as
    one passage, which costs about three times the text (half of that when
@@ -67,7 +67,7 @@ def _cells(prefixes: np.ndarray) -> np.ndarray:
 
 def prefix_lengths(window: int) -> tuple[int, int]:
     """Words in a short and in a long prefix."""
-    return max(1, window // 4), max(1, window * 3 // 4)
+    return max(1, window // 8), max(1, window * 3 // 4)
 
 
 def _count_prefixes(window: int):

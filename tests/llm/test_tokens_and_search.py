@@ -187,6 +187,34 @@ def test_few_or_no_vectors(spark):
     assert learned_partitions.nearest_neighbours(table.where("false"), table.where("false")).count() == 0
 
 
+def test_small_partitions_and_long_vectors(spark):
+    """All ten neighbours are found where partitions are tiny, and the nearest
+    ones where rounding is far larger than the distances."""
+    rng = np.random.default_rng(3)
+    clusters = np.repeat(rng.normal(size=(30, 6)) * 50, 7, axis=0) + rng.normal(size=(210, 6))
+    for vectors, exact in ((clusters, False), (1e6 + rng.normal(size=(60, 6)) / 100, True)):
+        table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {}
+        for r in learned_partitions.nearest_neighbours(table, table).orderBy("query_id", "rank").collect():
+            found.setdefault(r["query_id"], []).append(r["vec_id"])
+        assert sorted(found) == list(range(len(vectors)))
+        assert {len(near) for near in found.values()} == {10}
+        for q, near in found.items() if exact else ():
+            away = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+            away[q] = np.inf
+            assert near == np.lexsort((np.arange(len(away)), away))[:10].tolist()
+
+
+def test_a_larger_table_is_searched_in_smaller_shares():
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(200, 8)) * 9, 20, axis=0) + rng.normal(size=(4000, 8))
+    shares = []
+    for rows in (10_000, 5_000_000):
+        parts = learned_partitions.partitions_for(rows)
+        shares.append(learned_partitions.Router(vectors, parts).visits / parts)
+    assert shares[1] < shares[0] / 2
+
+
 def test_partitions_of_a_graph_are_balanced():
     vectors = np.random.default_rng(2).normal(size=(400, 4))
     graph = learned_partitions.exact_neighbours(vectors, vectors, 5, skip_self=True)
