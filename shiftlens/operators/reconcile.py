@@ -42,17 +42,18 @@ def vote_tallies(
     years: Sequence[int] | None = None,
     county: bool = True,
     spec: TrendSpec = DEFAULT_SPEC,
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate staged rows with a non-NULL mode by year, geography, party
-    and ``is_total`` (mode exactly the total marker).
+    """Aggregate staged rows with a non-NULL mode by year, geography, party,
+    ``also_by`` and ``is_total`` (mode exactly the total marker).
 
-    Columns: year, state, state_po, [county_name], party, is_total, votes,
+    Columns: year, state, state_po, [county_name], party, [also_by], is_total, votes,
     sum_total, max_total, rows.
     """
     df = staged.where(F.col("mode").isNotNull())
     if years is not None:
         df = df.where(F.col("year").isin(list(years)))
-    keys = ["year", *geo_keys(county), "party"]
+    keys = ["year", *geo_keys(county), "party", *also_by]
     return df.groupBy(*keys, (F.col("mode") == F.lit(spec.total_mode)).alias("is_total")).agg(
         F.sum("candidatevotes").alias("votes"),
         F.sum("totalvotes").alias("sum_total"),

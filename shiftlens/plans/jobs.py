@@ -10,6 +10,7 @@ store results say so.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +28,9 @@ from shiftlens.operators.histories import history_groups, share_forecasts, share
 from shiftlens.operators.results import compared_places, election_results, shift_sources
 from shiftlens.operators.staging import stage_returns, validation_report
 from shiftlens.operators.standardize import standardize_returns
+from shiftlens.operators.trend_checks import count_failures, check_items
 from shiftlens.operators.trend_intervals import slope_intervals
+from shiftlens.operators.trend_versions import state_trend_versions
 from shiftlens.operators.vote_flows import party_vote_flows
 from shiftlens.plans import marts, reports, views
 from shiftlens.session import cut_lineage, job_dir, store_table, stored_table, warehouse_dir
@@ -47,6 +50,8 @@ from shiftlens.streaming.file_stream import stream_return_files_to_end
 from shiftlens.streaming.trend_stream import stream_trends_to_end
 
 SPEC = DEFAULT_SPEC
+#: After the 2020 election: a week, certification, the year's end and two years on.
+REPORT_DATES = (dt.date(2020, 11, 10), dt.date(2020, 12, 1), dt.date(2021, 1, 1), dt.date(2023, 1, 1))
 
 
 # ---------------------------------------------------------------- inputs
@@ -168,6 +173,16 @@ def run_build_trend_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.build_trend_marts(spark, returns_path(data_dir), SPEC)
 
 
+def run_trend_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places and rows of both trend tables were tested, and how many
+    failed.  Those that failed are stored as ``trend_test_failures``."""
+    rows = staged(spark, data_dir)
+    _, states, counties = T.trend_marts(rows, SPEC)
+    items = cut_lineage(check_items(rows, states, counties, SPEC))
+    store_table(items.where("failed").drop("failed"), "trend_test_failures")
+    return count_failures(items)
+
+
 def run_csv_trends(spark: SparkSession, csv_path: str) -> DataFrame:
     """Build and store the marts from CSV files of returns; the stored state trends."""
     marts.store_marts(read_returns_csv(spark, csv_path), csv_path, SPEC)
@@ -565,6 +580,14 @@ def run_amended_county_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.county_trends(stage_returns(amended_returns(spark, data_dir)), SPEC)
 
 
+def run_state_trend_versions(
+    spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = REPORT_DATES
+) -> DataFrame:
+    """The state trends as they were known on each date."""
+    returns = read_raw_returns(spark, returns_path(data_dir))
+    return state_trend_versions(returns, _amendments(spark, data_dir), dates, SPEC)
+
+
 def run_late_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_amendments(_amendments(spark, data_dir))
 
