@@ -136,13 +136,16 @@ class Passages:
         part = (mix(anchor[self.first]) % np.uint64(parts)).astype(np.int64)
         begin = block.starts[block.suffixes[self.first]].tolist()
         end = block.ends[block.suffixes[self.first + self.count - 1] + window - 1].tolist()
-        data, number = block.data.tobytes(), {}
-        same = np.array([number.setdefault(data[a:b], len(number)) for a, b in zip(begin, end)], np.int64)
+        # Number them by their bytes: rows of a block come in another order each time it is read.
+        data = block.data.tobytes()
+        found = [data[a:b] for a, b in zip(begin, end)]
+        texts = sorted(set(found))
+        number = dict(zip(texts, range(len(texts))))
+        same = np.array([number[x] for x in found], np.int64)
         _, example = np.unique(same, return_index=True)
         order = np.argsort(part[example], kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        texts = list(number)
         self.sent = [texts[i] for i in order.tolist()]
         self.part, self.sizes = part[example][order], self.count[example][order]
         self.same = place[same]

@@ -182,6 +182,15 @@ def test_removal_matches_a_plain_search(spark, part, block):
     assert [(r["n_words"], r["n_removed"], r["kept_text"]) for r in found] == plain_removal(texts, 6)
 
 
+def test_passages_do_not_depend_on_the_order_of_rows():
+    texts = [" ".join(words(k % 7, 60, 30)).encode() for k in range(20)]
+    common = np.zeros(1 << 15, bool)
+    one, other = (suffix_trees.Passages(suffix_trees.Block(t, 6), 6, 3, common) for t in (texts, texts[::-1]))
+    assert len(one.sent) > 20
+    assert one.sent == other.sent
+    assert one.part.tolist() == other.part.tolist()
+
+
 def test_removal_on_documents(spark):
     table = spark.read.parquet(small_dir() + "/documents.parquet")
     found = suffix_trees.remove_repeated_passages(table).orderBy("doc_id").collect()
