@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.numeric import percent_share
 from shiftlens.operators.common import join_null_safe
+from shiftlens.operators.key_filter import mark_candidates
 from shiftlens.session import cut_lineage
 
 ROW_KEY = ["year", "state", "state_po", "county_name", "candidate", "party", "mode"]
@@ -49,14 +50,23 @@ def latest_amendments(amendments: DataFrame) -> DataFrame:
     )
 
 
+def split_amended(returns: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merged returns in two parts: rows that surely have no amendment, which
+    are never shuffled, and all others.  The second part is small."""
+    winners = cut_lineage(winners)
+    marked = mark_candidates(returns.select(*MERGED_COLUMNS), winners, ROW_KEY, "_amended")
+    perhaps = marked.where("_amended").select(*MERGED_COLUMNS)
+    kept = join_null_safe(perhaps, winners.select(*ROW_KEY), ROW_KEY, "left_anti").select(*MERGED_COLUMNS)
+    upserts = winners.where(F.col("action") == UPSERT).select(*MERGED_COLUMNS)
+    return marked.where("not _amended").select(*MERGED_COLUMNS), kept.unionByName(upserts)
+
+
 def apply_amendments(returns: DataFrame, winners: DataFrame) -> DataFrame:
     """Returns with every amended key replaced: base rows of a key with a
     winning amendment are removed (repeats included) and each winning upsert
     adds one row.  Other base rows pass through, repeats kept."""
-    keys = winners.select(*ROW_KEY)
-    kept = join_null_safe(returns.select(*MERGED_COLUMNS), keys, ROW_KEY, "left_anti")
-    upserts = winners.where(F.col("action") == UPSERT).select(*MERGED_COLUMNS)
-    return kept.select(*MERGED_COLUMNS).unionByName(upserts)
+    untouched, others = split_amended(returns, winners)
+    return untouched.unionByName(others)
 
 
 def amendment_changes(returns: DataFrame, winners: DataFrame) -> DataFrame:
