@@ -73,11 +73,11 @@ def amendment_changes(returns: DataFrame, winners: DataFrame) -> DataFrame:
     """What each winning amendment did: INSERT, UPDATE, DELETE or NOOP, with
     the number and summed votes of the base rows it hit.
 
-    Base rows are first cut down to amended keys with a semi join, so only
-    they are aggregated.
+    Base rows that surely have no amendment are left out first, so few others are
+    aggregated.
     """
-    keys = winners.select(*ROW_KEY)
-    hit = join_null_safe(returns, keys, ROW_KEY, "left_semi")
+    winners = cut_lineage(winners)
+    hit = mark_candidates(returns.select(*ROW_KEY, "candidatevotes"), winners, ROW_KEY, "_amended").where("_amended")
     base = hit.groupBy(*ROW_KEY).agg(
         F.count(F.lit(1)).alias("base_rows"),
         F.sum("candidatevotes").alias("old_votes"),
