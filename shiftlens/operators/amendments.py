@@ -129,13 +129,19 @@ def amendment_exposure(returns: DataFrame, winners: DataFrame) -> DataFrame:
     """Per year and county, how many return rows the amendments in force replace
     or delete, and their share of all its rows.
 
-    Returns are counted by row key before the join, so repeated rows and large
-    counties cost no more than one row for each key and task.
+    All rows are counted by county alone; only those that may have an amendment
+    are joined to the amendments.
     """
-    counted = returns.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("n"))
-    hit = join_null_safe(counted, winners.select(*ROW_KEY, "action"), ROW_KEY, "left")
-    rows = lambda action: F.coalesce(F.sum(F.when(F.col("action") == action, F.col("n"))), F.lit(0).cast("bigint"))
-    per_county = hit.groupBy("year", "state", "county_name").agg(
-        F.sum("n").alias("return_rows"), rows(UPSERT).alias("replaced_rows"), rows(DELETE).alias("deleted_rows"))
+    place = ["year", "state", "county_name"]
+    winners = cut_lineage(winners)
+    perhaps = mark_candidates(returns.select(*ROW_KEY), winners, ROW_KEY, "_amended").where("_amended")
+    hit = join_null_safe(perhaps, winners.select(*ROW_KEY, "action"), ROW_KEY)
+    rows = lambda action: F.count_if(F.col("action") == action)
+    counted = returns.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("return_rows"), *[F.lit(0).cast("bigint").alias(c) for c in ("replaced_rows", "deleted_rows")])
+    hits = hit.groupBy(*place).agg(
+        F.lit(0).cast("bigint").alias("return_rows"), rows(UPSERT).alias("replaced_rows"), rows(DELETE).alias("deleted_rows"))
+    per_county = counted.unionByName(hits).groupBy(*place).agg(
+        *[F.sum(c).alias(c) for c in ("return_rows", "replaced_rows", "deleted_rows")])
     return per_county.withColumn(
         "exposure_pct", percent_share(F.col("replaced_rows") + F.col("deleted_rows"), "return_rows"))
