@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.operators.amendments import MERGED_COLUMNS, apply_amendments, latest_amendments
+from shiftlens.operators.amendments import MERGED_COLUMNS, latest_amendments, split_amended
 from shiftlens.sources.tables import AMENDMENT_COLUMNS, RAW_RETURN_COLUMNS, ddl, typed
 from shiftlens.streaming.common import arriving_files, run_to_end
 
@@ -53,7 +53,7 @@ def _read_current(spark: SparkSession, job_folder: str, before: int | None = Non
 
 def _write_slices(rows: DataFrame, job_folder: str, batch_id: int, slices: list[int]) -> None:
     spark = rows.sparkSession
-    rows.hint("rebalance", SLICE).write.mode("overwrite").partitionBy(SLICE).parquet(
+    rows.write.mode("overwrite").partitionBy(SLICE).parquet(
         f"{job_folder}/current/batch_id={batch_id}")
     spark.createDataFrame([(s,) for s in slices], f"{SLICE} int").coalesce(1).write.mode("overwrite").parquet(
         f"{job_folder}/manifest/batch_id={batch_id}")
@@ -65,7 +65,7 @@ def init_current(spark: SparkSession, returns: DataFrame, job_folder: str, slice
     done = jvm.org.apache.hadoop.fs.Path(f"{job_folder}/manifest/batch_id={START}/_SUCCESS")
     if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
         start = returns.select(*[F.col(c) for c, _ in CURRENT_COLUMNS]).withColumn(SLICE, slice_of(slices))
-        _write_slices(start, job_folder, START, list(range(slices)))
+        _write_slices(start.hint("rebalance", SLICE), job_folder, START, list(range(slices)))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, job_folder: str, slices: int) -> None:
@@ -79,8 +79,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, job_folder
     log = spark.read.schema(ddl(AMENDMENT_COLUMNS + [(SLICE, "int"), ("batch_id", "bigint")])).parquet(log_dir)
     winners = latest_amendments(log.where(F.col(SLICE).isin(touched)))
     current = _read_current(spark, job_folder, before=batch_id).where(F.col(SLICE).isin(touched))
-    merged = apply_amendments(current, winners).withColumn(SLICE, slice_of(slices))
-    _write_slices(merged, job_folder, batch_id, touched)
+    # A task reads few slices, so rows that stay as they are go back without a shuffle.
+    untouched, others = (part.withColumn(SLICE, slice_of(slices)) for part in split_amended(current, winners))
+    _write_slices(untouched.unionByName(others.hint("rebalance", SLICE)), job_folder, batch_id, touched)
 
 
 def amendment_stream(
