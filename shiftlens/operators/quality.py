@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.numeric import percent_share
 from shiftlens.operators.common import join_null_safe
+from shiftlens.operators.key_filter import mark_candidates
 from shiftlens.operators.reconcile import coverage
 from shiftlens.operators.trends import pair_tallies
 from shiftlens.sources.tables import RAW_RETURN_COLUMNS, RETURN_COLUMNS
@@ -109,11 +110,14 @@ def return_file_audit(parsed: DataFrame, malformed: DataFrame, lines: DataFrame,
     """Per return file, how many of its lines arrived in the returns.
 
     A line matches when a return row has the same nine values, and is changed
-    when only the votes or the county total differ.  NULL matches NULL.
+    when only the votes or the county total differ.  NULL matches NULL.  Returns that
+    surely are in no file are left out before they are compared.  ``parsed`` is read
+    several times, so it should be stored.
     """
     votes = ["candidatevotes", "totalvotes"]
     key = [c for c, _ in RETURN_COLUMNS if c not in votes]
-    whole = returns.select(*key, *votes).distinct()
+    perhaps = mark_candidates(returns.select(*key, *votes), parsed, key, "_in_file").where("_in_file")
+    whole = perhaps.select(*key, *votes).distinct()
     found = join_null_safe(parsed, whole.withColumn("same", F.lit(True)), [*key, *votes], "left")
     found = join_null_safe(found, whole.select(*key).distinct().withColumn("known", F.lit(True)), key, "left")
     kind = F.when(F.col("same"), "matched").when(F.col("known"), "changed").otherwise("missing")
