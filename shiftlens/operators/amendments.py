@@ -56,7 +56,9 @@ def split_amended(returns: DataFrame, winners: DataFrame) -> tuple[DataFrame, Da
     winners = cut_lineage(winners)
     marked = mark_candidates(returns.select(*MERGED_COLUMNS), winners, ROW_KEY, "_amended")
     perhaps = marked.where("_amended").select(*MERGED_COLUMNS)
-    kept = join_null_safe(perhaps, winners.select(*ROW_KEY), ROW_KEY, "left_anti").select(*MERGED_COLUMNS)
+    # Spark would move an anti join ahead of the filter, and so shuffle all returns.
+    gone = winners.select(*ROW_KEY, F.lit(True).alias("_gone"))
+    kept = join_null_safe(perhaps, gone, ROW_KEY, "left").where("_gone is null").select(*MERGED_COLUMNS)
     upserts = winners.where(F.col("action") == UPSERT).select(*MERGED_COLUMNS)
     return marked.where("not _amended").select(*MERGED_COLUMNS), kept.unionByName(upserts)
 
