@@ -15,14 +15,21 @@ from shiftlens.operators.common import join_null_safe
 from shiftlens.operators.key_filter import mark_candidates
 from shiftlens.operators.reconcile import coverage
 from shiftlens.operators.trends import pair_tallies
+from shiftlens.session import cut_lineage
 from shiftlens.sources.tables import RAW_RETURN_COLUMNS, RETURN_COLUMNS
 from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Distinct row values that occur more than once, with their count."""
+    """Distinct row values that occur more than once, with their count.
+
+    Rows are counted by a hash first.  Only those whose hash recurs are compared in full.
+    """
     cols = [c for c, _ in RAW_RETURN_COLUMNS]
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    hashed = raw.select(*cols, F.xxhash64(*cols).alias("_hash"))
+    recurring = cut_lineage(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    perhaps = mark_candidates(hashed, recurring, ["_hash"], "_recurs").where("_recurs")
+    return perhaps.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def inconsistent_county_totals(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from shiftlens.operators.amendments import MERGED_COLUMNS, ROW_KEY, split_amended
 from shiftlens.operators.key_filter import mark_candidates
+from shiftlens.operators.quality import duplicate_rows
+from shiftlens.sources.tables import RAW_RETURN_COLUMNS, ddl
 
 
 def test_every_match_is_marked_and_few_others(spark):
@@ -27,5 +29,15 @@ def test_rows_without_an_amendment_are_not_shuffled(spark):
     untouched, others = split_amended(returns, winners)
     assert untouched.count() + others.count() == 2000
     assert untouched.count() > 1700
-    plan = untouched._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftAnti" not in plan and "strategy=broadcast" in plan
+    for part in (untouched, others):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert "LeftAnti" not in plan and "strategy=broadcast" in plan
+
+
+def test_rows_whose_hash_recurs_are_compared_in_full(spark):
+    # (x, NULL) and (NULL, x) have one hash, but are different rows.
+    texts = [c for c, t in RAW_RETURN_COLUMNS if t == "string"]
+    row = lambda **own: tuple(own.get(c) for c, _ in RAW_RETURN_COLUMNS)
+    rows = [row(**{texts[0]: "x"}), row(**{texts[1]: "x"}), row(year=1), row(year=1), row(year=2)]
+    found = duplicate_rows(spark.createDataFrame(rows, ddl(RAW_RETURN_COLUMNS))).collect()
+    assert [(r["year"], r["copies"]) for r in found] == [(1, 2)]
