@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.operators.results import PLACE, counted_votes
+from shiftlens.operators.results import PLACE, lead_votes
 from shiftlens.session import cut_lineage
 from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
@@ -32,8 +32,7 @@ def share_histories(staged: DataFrame, years: Sequence[int], spec: TrendSpec = D
     fault in the data, and its county is left out.
     """
     share = F.col("votes") * 100.0 / F.col("county_total")
-    lead = (F.col("party") == spec.parties[0][0]) & (F.col("county_total") > 0)
-    shares = counted_votes(staged, years, spec).where(lead & F.col("state").isNotNull() & F.col("county_name").isNotNull())
+    shares = lead_votes(staged, years, spec).where((F.col("county_total") > 0) & F.col("state").isNotNull() & F.col("county_name").isNotNull())
     by_year = [F.max(F.when(F.col("year") == y, share)).alias(f"share_{y}") for y in years]
     whole = shares.groupBy(*PLACE).agg(*by_year).select(*PLACE, F.array(*[f"share_{y}" for y in years]).alias("history"))
     return whole.where(F.forall("history", lambda x: x.isNotNull() & (x <= 100)))

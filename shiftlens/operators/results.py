@@ -43,6 +43,25 @@ def counted_votes(staged: DataFrame, years: Sequence[int] | None = None, spec: T
     return marked.where(F.col("is_total") == F.col("has_total")).select("year", *PLACE, "party", "votes", "county_total")
 
 
+def lead_votes(staged: DataFrame, years: Sequence[int], spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
+    """The lead party's ``votes`` that count (NULL if it has none) and the
+    ``county_total``, per year and county.
+
+    The same figures as in :func:`counted_votes`.  With one party wanted, a county's year
+    is a single row of sums, which is all that is shuffled.
+    """
+    is_total = F.col("mode") == F.lit(spec.total_mode)
+    lead = F.col("party") == F.lit(spec.parties[0][0])
+    votes = F.col("candidatevotes")
+    sums = staged.where(F.col("mode").isNotNull() & F.col("year").isin(list(years))).groupBy("year", *PLACE).agg(
+        F.max(is_total).alias("has_total"),
+        F.sum(F.when(is_total & lead, votes)).alias("reported"), F.max(F.when(is_total, F.col("totalvotes"))).alias("reported_total"),
+        F.sum(F.when(~is_total & lead, votes)).alias("summed"), F.sum(F.when(~is_total, votes)).alias("summed_total"))
+    pick = lambda whole, parts: F.when(F.col("has_total"), F.col(whole)).otherwise(F.col(parts))
+    return sums.select(
+        "year", *PLACE, pick("reported", "summed").alias("votes"), pick("reported_total", "summed_total").alias("county_total"))
+
+
 def election_results(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """Each party's votes, share and rank per year and county, state and nation.
 
@@ -71,12 +90,11 @@ def election_results(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataF
 def compared_places(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataFrame:
     """Counties with the lead party's votes and a positive total in both years:
     ``votes_from``, ``votes_to``, ``total_from`` and ``total_to``."""
-    lead = F.col("party") == F.lit(spec.parties[0][0])
-    reported = counted_votes(staged, spec.years, spec).where(F.col("state").isNotNull() & not_excluded(spec))
+    reported = lead_votes(staged, spec.years, spec).where(F.col("state").isNotNull() & not_excluded(spec))
     figures = []
     for side, year in zip(("from", "to"), spec.years):
         own = F.col("year") == year
-        figures += [F.max(F.when(own & lead, F.col("votes"))).alias(f"votes_{side}"),
+        figures += [F.max(F.when(own, F.col("votes"))).alias(f"votes_{side}"),
                     F.max(F.when(own, F.col("county_total"))).alias(f"total_{side}")]
     return reported.groupBy(*PLACE).agg(*figures).where(
         "votes_from is not null and votes_to is not null and total_from > 0 and total_to > 0")

@@ -3,6 +3,7 @@
 import pytest
 
 from conftest import sf
+from shiftlens.operators.histories import share_histories
 from shiftlens.operators.reconcile import vote_tallies
 from shiftlens.operators.staging import stage_returns
 from shiftlens.plans import jobs
@@ -46,3 +47,9 @@ def test_trend_query_does_not_rescan_facts(spark, name):
 def test_top_k_uses_group_limit(spark):
     text = plan_text(jobs.run_county_top_k(spark, sf("0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_histories_shuffle_sums_only(spark):
+    # One row for each county and year, and then one for each county.
+    text = plan_text(share_histories(jobs.staged(spark, sf("0.001")), jobs.SPEC.cycle_years))
+    assert text.count("Exchange hashpartitioning") == 2 and "Window" not in text
