@@ -60,7 +60,7 @@ def history_groups(histories: DataFrame, groups: int = GROUPS) -> DataFrame:
             grouped = cut_lineage(model.transform(points))
             if grouped.select("cluster").distinct().count() == different:
                 break
-    years = histories.select(F.max(F.size("history"))).first()[0] or 0
+    years = points.select(F.max(F.size("history"))).first()[0] or 0
     means = grouped.groupBy("cluster").agg(F.array(*[F.avg(F.col("history")[k]) for k in range(years)]).alias("group_history"))
     numbered = means.withColumn("group_id", F.row_number().over(Window.orderBy("group_history")))
     return grouped.join(F.broadcast(numbered), "cluster").select(

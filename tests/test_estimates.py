@@ -43,6 +43,14 @@ def test_as_many_groups_as_different_histories_allow(spark, different, groups):
     assert {r["group_id"] for r in found} == set(range(1, groups + 1)) and len(found) == len(rows)
 
 
+def test_groups_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    share = F.udf(lambda k: read.add(1) or float(k), "double").asNondeterministic()
+    rows = spark.range(12).select(F.lit("A").alias("state"), F.col("id").cast("string").alias("county_name"), F.array(share("id")).alias("history"))
+    assert history_groups(rows, groups=3).count() == 12
+    assert read.value == 12
+
+
 def test_forecasts(spark, histories):
     found = share_forecasts(histories).collect()
     last = {(r["state"], r["county_name"]): r["history"][-2] for r in histories.collect()}
