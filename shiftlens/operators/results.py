@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.numeric import percent_share
-from shiftlens.operators.common import join_null_safe, not_excluded
-from shiftlens.operators.reconcile import vote_tallies
+from shiftlens.operators.common import not_excluded
 from shiftlens.session import cut_lineage
 from shiftlens.spec import DEFAULT_SPEC, TrendSpec
 
@@ -25,14 +24,14 @@ def counted_votes(staged: DataFrame, years: Sequence[int] | None = None, spec: T
     """Votes per year, county and party that count, with the county's total.
 
     Rows without a year are left out; a NULL county or party is one value.
-    The window covers one county's parties in one year, never a state.
+    A county's few rows of one year meet in one task, in which they are summed by party
+    and compared.  So the rows are shuffled once.
     """
-    tallies = (
-        vote_tallies(staged, years, county=True, spec=spec)
-        .where(F.col("year").isNotNull())
-        .groupBy("year", *PLACE, "party", "is_total")
-        .agg(F.sum("votes").alias("votes"), F.max("max_total").alias("max_total"))
-    )
+    valid = F.col("mode").isNotNull() & F.col("year").isNotNull()
+    rows = staged.where(valid if years is None else valid & F.col("year").isin(list(years))).select(
+        "year", *PLACE, "party", (F.col("mode") == F.lit(spec.total_mode)).alias("is_total"), "candidatevotes", "totalvotes")
+    tallies = rows.repartition("year", *PLACE).groupBy("year", *PLACE, "party", "is_total").agg(
+        F.sum("candidatevotes").alias("votes"), F.max("totalvotes").alias("max_total"))
     county = Window.partitionBy("year", *PLACE)
     has_total = F.max("is_total").over(county)
     marked = tallies.withColumn("has_total", has_total).withColumn(
@@ -68,20 +67,24 @@ def election_results(staged: DataFrame, spec: TrendSpec = DEFAULT_SPEC) -> DataF
     An area's total takes in all its counties, also those where the party has no
     votes.  Parties with equal votes share a rank.
     """
-    rows = cut_lineage(counted_votes(staged, spec=spec))
-    county_totals = rows.select("year", *PLACE, "county_total").distinct()
+    county = Window.partitionBy("year", *PLACE).orderBy(F.desc("votes"))
+    # Each county's total stands at one of its parties, so that sums over all parties count it once.
+    once = F.when(F.row_number().over(county) == 1, F.col("county_total")).otherwise(F.lit(0))
+    rows = cut_lineage(counted_votes(staged, spec=spec).select("*", F.rank().over(county).alias("rank"), once.alias("own_total")))
+    parts = [(COUNTY, PLACE, rows.withColumnRenamed("county_total", "total_votes"))]
+    for level, area in ((STATE, PLACE[:1]), (NATION, [])):
+        place = Window.partitionBy("year", *area)
+        votes = rows.groupBy("year", *area, "party").agg(F.sum("votes").alias("votes"), F.sum("own_total").alias("own_total"))
+        parts.append((level, area, votes.select(
+            "*", F.sum("own_total").over(place).alias("total_votes"), F.rank().over(place.orderBy(F.desc("votes"))).alias("rank"))))
     out = None
-    for level, area in ((COUNTY, PLACE), (STATE, PLACE[:1]), (NATION, [])):
-        keys = ["year", *area]
-        votes = rows.groupBy(*keys, "party").agg(F.sum("votes").alias("votes"))
-        totals = county_totals.groupBy(*keys).agg(F.sum("county_total").alias("total_votes"))
-        most_first = Window.partitionBy(*keys).orderBy(F.desc("votes"))
-        part = join_null_safe(votes, totals, keys).select(
+    for level, area, part in parts:
+        part = part.select(
             F.lit(level).alias("level"), "year",
             *[F.col(c) if c in area else F.lit(None).cast("string").alias(c) for c in PLACE],
             "party", "votes", "total_votes",
             percent_share("votes", "total_votes").alias("vote_share_pct"),
-            F.rank().over(most_first).cast("bigint").alias("rank"),
+            F.col("rank").cast("bigint").alias("rank"),
         )
         out = part if out is None else out.unionByName(part)
     return out

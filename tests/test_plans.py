@@ -5,6 +5,7 @@ import pytest
 from conftest import sf
 from shiftlens.operators.histories import share_histories
 from shiftlens.operators.reconcile import vote_tallies
+from shiftlens.operators.results import counted_votes
 from shiftlens.operators.staging import stage_returns
 from shiftlens.plans import jobs
 from shiftlens.sources.tables import read_returns
@@ -53,3 +54,7 @@ def test_histories_shuffle_sums_only(spark):
     # One row for each county and year, and then one for each county.
     text = plan_text(share_histories(jobs.staged(spark, sf("0.001")), jobs.SPEC.cycle_years))
     assert text.count("Exchange hashpartitioning") == 2 and "Window" not in text
+
+
+def test_returns_are_shuffled_once_to_count_votes(spark):
+    assert plan_text(counted_votes(jobs.staged(spark, sf("0.001")))).count("Exchange hashpartitioning") == 1
