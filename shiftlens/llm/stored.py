@@ -1,20 +1,5 @@
 """Intermediate tables on the shared checkpoint folder."""
 
-from __future__ import annotations
+from shiftlens.session import write_aside
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from shiftlens.session import checkpoint_root
-
-
-def write_aside(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and read it back.
-
-    Later steps read only the columns they need, and a lost executor costs no
-    step before this one.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/aside/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["write_aside"]

@@ -98,6 +98,15 @@ def test_standard_spellings_merge(spark):
     assert sorted(map(str, again.drop("source_rows").collect())) == sorted(map(str, out.drop("source_rows").collect()))
 
 
+def test_rows_that_occur_once_are_not_shuffled_to_merge(spark):
+    rows = [row(votes=k) for k in range(40)] + [row(votes=0, mode="total "), row(votes=1, po=None)]
+    out = standardize_returns(spark.createDataFrame(rows, SCHEMA))
+    assert {r.candidatevotes: r.source_rows for r in out.collect()} == {k: 2 if k < 2 else 1 for k in range(40)}
+    plan = out._jdf.queryExecution().optimizedPlan()
+    once, merged = [plan.children().apply(k).toString() for k in range(2)]
+    assert plan.nodeName() == "Union" and "Aggregate [year" in merged and "Aggregate [year" not in once
+
+
 def test_county_at_the_limit_is_no_outlier(spark):
     shifts = [("A", 0.11)] * 4 + [("A", 5.11)] + [("B", 0.1)] * 9 + [("B", -3.0)] + [("C", 0.7)] * 8
     rows = spark.createDataFrame([(s, "P", str(k), x) for k, (s, x) in enumerate(shifts)],
