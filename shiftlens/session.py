@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever stored progress or stored marts change meaning (a new
 # aggregation state, new rules), so old progress is never resumed by new code.
-STORAGE_FORMAT = "4"
+STORAGE_FORMAT = "5"
 
 
 def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:

@@ -11,13 +11,14 @@ import pytest
 from compare import rows_of_spark
 from conftest import sf
 from shiftlens.operators.amendments import apply_amendments, latest_amendments
+from shiftlens.operators.reconcile import tag_pairs
 from shiftlens.operators.staging import stage_returns
-from shiftlens.operators.trends import county_trends, state_trends
+from shiftlens.operators.trends import county_trends, name_years, state_trends, trends_from_tagged
 from shiftlens.sources.csv_lines import parse_return_lines
-from shiftlens.sources.tables import read_amendments, read_raw_returns, read_return_lines, read_returns
+from shiftlens.sources.tables import RETURN_COLUMNS, ddl, read_amendments, read_raw_returns, read_return_lines, read_returns
 from shiftlens.streaming.amendment_stream import stream_amendments_to_end
 from shiftlens.streaming.file_stream import quarantined_lines, stream_return_files_to_end
-from shiftlens.streaming.trend_stream import stream_trends_to_end
+from shiftlens.streaming.trend_stream import party_tallies, running_tallies, stream_trends_to_end
 
 
 def split_table(src: str, out_dir: str, parts: int, order_by: str | None = None, whole_by: str | None = None) -> list[str]:
@@ -109,3 +110,16 @@ def test_amendment_stream_matches_batch(spark, scratch_dir):
     got = stream_amendments_to_end(spark, base, landing, job, slices=16)
     want = apply_amendments(base, latest_amendments(read_amendments(spark, src)))
     assert same(got, want)
+
+
+def test_running_tallies_have_one_row_for_each_county_and_year(spark):
+    parties = ["DEMOCRAT", "REPUBLICAN", "GREEN", "OTHER", None]
+    rows = [(year, "A", "AA", county, "N", party, mode, 10 + k + year % 7, 100)
+            for year in (2016, 2020) for county in ("X", "Y", None) for k, party in enumerate(parties)
+            for mode in (("TOTAL",) if year == 2016 else ("EARLY", "MAIL"))]
+    staged = stage_returns(spark.createDataFrame(rows, ddl(RETURN_COLUMNS)))
+    for county, batch in ((True, county_trends), (False, state_trends)):
+        running = running_tallies(staged, county)
+        assert running.count() == (6 if county else 2)
+        found = name_years(trends_from_tagged(tag_pairs(party_tallies(running, county), [(2016, 2020)]), county))
+        assert sorted(map(str, found.collect())) == sorted(map(str, batch(staged).collect())) != []
