@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftlens.llm.word_encoder import forget_encoders
+
 UNDETERMINED = "und"
 PROFILE_SIZE = 600
 
@@ -54,6 +56,7 @@ def _sum_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """N-gram counts per language of one partition."""
+    forget_encoders()
     parts: dict[str, list] = {}
     held: dict[str, int] = {}
     for batch in batches:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.llm.components import connected_components, gather
+from shiftlens.llm.word_encoder import forget_encoders
 from shiftlens.llm.words import mix, run_hashes, word_hashes, word_spans
 from shiftlens.llm.stored import write_aside
 from shiftlens.session import cut_lineage
@@ -142,6 +143,7 @@ def text_sketches(words: np.ndarray, similarity: float, sketches: int, minima: i
 
 def _sketcher(similarity: float, sketches: int, minima: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_encoders()
         for batch in batches:
             words = [text_words(t) for t in batch["text"]]
             found = [text_sketches(w, similarity, sketches, minima) for w in words]

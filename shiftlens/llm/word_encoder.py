@@ -99,3 +99,12 @@ class WordEncoder:
 def encoder(tokenizer: bytes) -> WordEncoder:
     """The encoder of a tokenizer file's content, kept for later tasks."""
     return WordEncoder(tokenizer)
+
+
+def forget_encoders() -> None:
+    """Free the encoders that earlier tasks left in this process.
+
+    Spark reuses its Python processes, so a step that does not encode would
+    otherwise hold their remembered words beside its own data.
+    """
+    encoder.cache_clear()
